@@ -1,0 +1,64 @@
+"""Frequent items in one bounded-memory pass (mergeable Misra-Gries summaries).
+
+Each task keeps at most ``capacity`` counters for its partition, merging one
+Arrow batch at a time and, whenever more than ``capacity`` items are held,
+subtracting the (capacity+1)-th largest count from all of them. A counter then
+undercounts its item by at most N_p / (capacity + 1) for a partition of N_p
+rows. Summing the per-task summaries (a small shuffle of at most ``capacity``
+rows per task) keeps the bound: every estimate is within N / (capacity + 1)
+below the true count. Memory per task is bounded no matter how many distinct
+items or how skewed they are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n bigint, is_total boolean"
+
+
+def _summarise(column: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            total += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        out = pd.DataFrame({"item": counts.index.astype(str), "n": counts.to_numpy(dtype="int64"), "is_total": False})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, share: float, capacity: int = 4000) -> DataFrame:
+    """``(item, approx_count)`` for items holding at least ``share`` of the rows.
+
+    Every item with count >= share·N is returned, none below share·N/2 (as long
+    as 1/(capacity+1) < share/2), and every estimate is within N/(capacity+1)
+    of the true count. Rows are ordered by estimate, highest first.
+    """
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summarise(column, capacity), SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
+    key = F.lit(1).alias("_k")
+    total = merged.where("is_total").select(key, F.col("n").alias("total"))
+    items = merged.where(~F.col("is_total")).select(key, "item", "n")
+    slack = F.col("total") / F.lit(capacity + 1)
+    # One total row, broadcast to every task holding candidates.
+    return (
+        items.join(F.broadcast(total), "_k")
+        .where(F.col("n") >= F.col("total") * F.lit(share) - slack)
+        .select("item", F.col("n").alias("approx_count"))
+        .orderBy(F.desc("approx_count"), "item")
+    )

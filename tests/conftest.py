@@ -81,3 +81,14 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert a == e, f"{a} != {e}"
+
+
+def line_tables(tables: dict[str, list[str]]) -> str:
+    """A fresh folder holding one single-column ``line`` Parquet table per entry."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="agora-lines-")
+    for name, lines in tables.items():
+        pq.write_table(pa.table({"line": pa.array(lines, pa.string())}), os.path.join(folder, f"{name}.parquet"))
+    return folder
