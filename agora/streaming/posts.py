@@ -183,13 +183,13 @@ AND (regexp_matches(text, '(?i)(^|[^\p{L}\p{Nd}])velkor([^\p{L}\p{Nd}]|$)')
      OR regexp_matches(text, '(?i)(^|[^\p{L}\p{Nd}])brenmoor([^\p{L}\p{Nd}]|$)'))"""
 
 POST_STREAM_ARCHIVE_DUCKDB = """
-SELECT DISTINCT ON (post_id) post_id, ts, user_handle, lang, text, hashtags, place FROM posts"""
+SELECT DISTINCT ON (post_id) post_id, timezone('UTC', ts) AS ts, user_handle, lang, text, hashtags, place FROM posts"""
 
 KEYWORD_HOURLY_COUNTS_DUCKDB = r"""
 WITH u AS (SELECT DISTINCT ON (post_id) * FROM posts WHERE text IS NOT NULL),
 k AS (SELECT post_id, ts, unnest(list_filter(['Brenmoor', 'Velkor'], lambda w:
         regexp_matches(text, '(?i)(^|[^\p{L}\p{Nd}])' || w || '([^\p{L}\p{Nd}]|$)'))) AS keyword FROM u)
-SELECT keyword, date_trunc('hour', ts) AS window_start, count(DISTINCT post_id) AS posts FROM k GROUP BY ALL"""
+SELECT keyword, date_trunc('hour', timezone('UTC', ts)) AS window_start, count(DISTINCT post_id) AS posts FROM k GROUP BY ALL"""
 
 
 def _sentiment_stream_duckdb() -> str:
