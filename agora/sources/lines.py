@@ -39,7 +39,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_lines(spark, table_path(data_dir, name))
+    return spread(read_lines(spark, table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A small table stored as a single row group scans as one partition, which
+    would run all per-row parsing in one task. Only then are its rows dealt
+    round-robin to as many partitions as there are cores; a large input
+    already has more scan splits than that and is left alone.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 def fields(sep: str, col: str = "line") -> Column:
