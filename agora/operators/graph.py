@@ -298,15 +298,13 @@ def triangle_count(adjacency: DataFrame) -> DataFrame:
     b = oriented.select("u", F.col("v").alias("b"), F.col("dv").alias("db"))
     wedges = a.join(b, "u").where(F.struct("da", "a") < F.struct("db", "b"))
     closed = wedges.join(oriented.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"], "left_semi")
-    n_edges = pairs.agg(F.count("*").alias("edges"))
-    n_tri = closed.agg(F.count("*").alias("triangles"))
-    return _one_row(n_edges, n_tri)
-
-
-def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two single-row aggregates side by side (keyed on a constant)."""
-    k = F.lit(1).alias("_k")
-    return left.select("*", k).join(right.select("*", k), "_k").drop("_k")
+    tagged = pairs.select(F.lit(1).alias("e"), F.lit(0).alias("t")).unionByName(
+        closed.select(F.lit(0).alias("e"), F.lit(1).alias("t"))
+    )
+    return tagged.agg(
+        F.coalesce(F.sum("e"), F.lit(0)).cast("bigint").alias("edges"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("triangles"),
+    )
 
 
 def common_friend_pairs(adjacency: DataFrame, block: int = 2048) -> DataFrame:

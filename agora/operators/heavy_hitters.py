@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.session import output_root
+
 SUMMARY_SCHEMA = "item string, n bigint, is_total boolean"
 
 
@@ -47,18 +49,21 @@ def frequent_items(df: DataFrame, column: str, share: float, capacity: int = 400
     as 1/(capacity+1) < share/2), and every estimate is within N/(capacity+1)
     of the true count. Rows are ordered by estimate, highest first.
     """
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summarise(column, capacity), SUMMARY_SCHEMA
+    summaries = (
+        df.select(F.col(column).cast("string").alias(column))
+        .mapInPandas(_summarise(column, capacity), SUMMARY_SCHEMA)
+        .groupBy("item", "is_total")
+        .agg(F.sum("n").alias("n"))
     )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("n").alias("n"))
-    key = F.lit(1).alias("_k")
-    total = merged.where("is_total").select(key, F.col("n").alias("total"))
-    items = merged.where(~F.col("is_total")).select(key, "item", "n")
-    slack = F.col("total") / F.lit(capacity + 1)
-    # One total row, broadcast to every task holding candidates.
+    # The single pass over the data ends here: the merged summaries (at most
+    # capacity rows per task) are stored, so the total and the filter below
+    # re-read them instead of re-scanning the input.
+    output_root(df.sparkSession)
+    merged = summaries.checkpoint()
+    total = merged.where("is_total").agg(F.sum("n")).first()[0] or 0
+    threshold = total * share - total / (capacity + 1)
     return (
-        items.join(F.broadcast(total), "_k")
-        .where(F.col("n") >= F.col("total") * F.lit(share) - slack)
+        merged.where(~F.col("is_total") & (F.col("n") >= F.lit(threshold)))
         .select("item", F.col("n").alias("approx_count"))
         .orderBy(F.desc("approx_count"), "item")
     )
