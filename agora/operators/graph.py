@@ -14,9 +14,11 @@ squared degrees, which one high-degree user makes quadratic. Instead every set
 is stored once (a "carrier" keyed by its owner) and pairs refer to it:
 
 * a one-sided pair's count is the size of its one carrier, no element work;
-* a two-sided pair's intersection walks the smaller carrier and probes the
-  larger one by key, so its work is min(|L_U|, |L_F|) and the total is bounded
-  by the graph's arboricity times its edge count, whatever the degree skew;
+* a two-sided pair intersects its two carriers as arrays when both are small,
+  and otherwise walks the smaller carrier and probes the larger one by key,
+  so its work is min(|L_U|, |L_F|) once a large set is involved and the total
+  stays bounded by the graph's arboricity times its edge count, whatever the
+  degree skew;
 * triangles are counted from edges oriented by (degree, id), so every node
   enumerates pairs of at most sqrt(2m) out-neighbours;
 * pairs of users sharing a friend (whose number is itself quadratic in a
@@ -25,7 +27,7 @@ is stored once (a "carrier" keyed by its owner) and pairs refer to it:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR = ["friend1", "friend2"]
@@ -33,6 +35,11 @@ PAIR = ["friend1", "friend2"]
 
 # --- carriers ---------------------------------------------------------------------
 
+# Two-sided pairs whose carriers both hold at most this many ids are intersected
+# as arrays; a pair touching a larger carrier walks its smaller one instead.
+SMALL_CARRIER = 1024
+
+
 def owner_sets(adjacency: DataFrame) -> DataFrame:
     """One row per uid with the distinct sorted friend set of each of its lines.
 
@@ -43,7 +50,7 @@ def owner_sets(adjacency: DataFrame) -> DataFrame:
     return (
         adjacency.where(F.size("friends") > 0)
         .groupBy("uid")
-        .agg(F.array_sort(F.collect_set(F.array_sort(F.array_distinct("friends")))).alias("sets"))
+        .agg(F.sort_array(F.collect_set(F.sort_array(F.array_distinct("friends")))).alias("sets"))
     )
 
 
@@ -52,40 +59,36 @@ def carriers(owners: DataFrame) -> DataFrame:
 
     A user with one distinct line carries one set for all its pairs (``tag`` '').
     A user with several different lines carries, towards each friend F, the
-    intersection of its lines that list F (``tag`` F); this costs the square of
-    that user's list length and is only taken for such users.
+    intersection of its lines that list F (``tag`` F). Both come from one
+    projection of the owner rows, without a further shuffle; the per-friend
+    intersections cost the square of such a user's list length.
     """
-    single = owners.where(F.size("sets") == 1).select(
-        F.col("uid").alias("owner"), F.lit("").alias("tag"), F.get("sets", 0).alias("members")
-    )
-    multi = (
-        owners.where(F.size("sets") > 1)
-        .select("uid", F.explode("sets").alias("s"))
-        .select("uid", "s", F.explode("s").alias("f"))
-        .groupBy("uid", "f")
-        .agg(F.collect_list("s").alias("ss"))
-        .select(
-            F.col("uid").alias("owner"),
-            F.col("f").alias("tag"),
-            F.aggregate(F.slice("ss", 2, F.size("ss")), F.get("ss", 0), lambda acc, s: F.array_intersect(acc, s))
-            .alias("members"),
-        )
-    )
-    return single.unionByName(multi).withColumn("n", F.size("members"))
+    sets = F.col("sets")
+    union = F.array_distinct(F.flatten(sets))
 
+    def towards(f):
+        listing = F.filter(sets, lambda s: F.array_contains(s, f))
+        common = F.aggregate(F.slice(listing, 2, F.size(listing)), F.get(listing, 0), lambda acc, s: F.array_intersect(acc, s))
+        return F.struct(f.alias("tag"), common.alias("members"))
 
-def carried_edges(owners: DataFrame) -> DataFrame:
-    """Distinct listed edges with the carrier they bring: ``(owner, friend, tag, n)``."""
-    single = owners.where(F.size("sets") == 1).select(
-        F.col("uid").alias("owner"),
-        F.explode(F.get("sets", 0)).alias("friend"),
-        F.lit("").alias("tag"),
-        F.size(F.get("sets", 0)).alias("n"),
-    )
-    multi = carriers(owners).where(F.col("tag") != "").select(
-        "owner", F.col("tag").alias("friend"), "tag", "n"
+    per_owner = F.when(
+        F.size(sets) == 1, F.array(F.struct(F.lit("").alias("tag"), F.get(sets, 0).alias("members")))
+    ).otherwise(F.transform(union, towards))
+    return (
+        owners.select(F.col("uid").alias("owner"), F.explode(per_owner).alias("c"))
+        .select("owner", "c.tag", "c.members")
+        .withColumn("n", F.size("members"))
     )
-    return single.unionByName(multi)
+
+
+def carried_edges(sets: DataFrame) -> DataFrame:
+    """Distinct listed edges with the carrier they bring: ``(owner, friend, tag, n)``.
+
+    ``sets`` are :func:`carriers`; a shared carrier ('' tag) lists all the
+    owner's friends, a per-friend carrier is named after its friend.
+    """
+    friends = F.when(F.col("tag") == "", F.col("members")).otherwise(F.array("tag"))
+    return sets.select("owner", F.explode(friends).alias("friend"), "tag", "n")
 
 
 def listed_edges(adjacency: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def linked_pairs(edges: DataFrame, src: str = "uid", dst: str = "friend") -> Dat
 
 # --- mutual friends ---------------------------------------------------------------
 
-def _pair_sides(owners: DataFrame) -> DataFrame:
+def _pair_sides(sets: DataFrame) -> DataFrame:
     """Every pair formed under the mutual-friend rule with the carriers of its sides.
 
     ``(friend1, friend2, lo_tag, lo_n, hi_tag, hi_n)``: the ``lo_*`` side is
@@ -121,7 +124,7 @@ def _pair_sides(owners: DataFrame) -> DataFrame:
     when friend2 lists friend1. A self-listing gives the pair (U, U) with only
     its ``lo`` side.
     """
-    e = carried_edges(owners)
+    e = carried_edges(sets)
     lo = F.least("owner", "friend")
     hi = F.greatest("owner", "friend")
     is_lo = F.col("owner") == lo
@@ -137,16 +140,32 @@ def _pair_sides(owners: DataFrame) -> DataFrame:
     )
 
 
-def _two_sided_hits(owners: DataFrame, sides: DataFrame) -> DataFrame:
-    """For pairs listed from both sides, the ids in both carriers: ``(friend1, friend2, x)``.
+def _both() -> Column:
+    return F.col("lo_n").isNotNull() & F.col("hi_n").isNotNull()
+
+
+def _small_intersections(sets: DataFrame, sides: DataFrame, limit: int) -> DataFrame:
+    """Two-sided pairs whose carriers are both small: ``(friend1, friend2, mutual)`` by array intersection."""
+    small = sides.where(_both() & (F.greatest("lo_n", "hi_n") <= limit)).select(*PAIR, "lo_tag", "hi_tag")
+    lo_sets = sets.select(F.col("owner").alias("friend1"), F.col("tag").alias("lo_tag"), F.col("members").alias("a"))
+    hi_sets = sets.select(F.col("owner").alias("friend2"), F.col("tag").alias("hi_tag"), F.col("members").alias("b"))
+    return (
+        small.join(lo_sets, ["friend1", "lo_tag"])
+        .join(hi_sets, ["friend2", "hi_tag"])
+        .select(*PAIR, F.array_intersect("a", "b").alias("mutual"))
+    )
+
+
+def _large_hits(sets: DataFrame, sides: DataFrame, limit: int) -> DataFrame:
+    """Two-sided pairs touching a large carrier: the ids in both, ``(friend1, friend2, x)``.
 
-    Walks the smaller carrier (by size, friend1's on a tie) and probes the other
-    by ``(owner, tag, x)``.
+    Walks the smaller carrier (by size, friend1's on a tie) and probes the
+    larger by ``(owner, tag, x)``, so the large set is never copied per pair.
     """
-    members = carriers(owners).select("owner", "tag", F.explode("members").alias("x"))
-    two = sides.where(F.col("lo_n").isNotNull() & F.col("hi_n").isNotNull())
+    members = sets.select("owner", "tag", F.explode("members").alias("x"))
+    large = sides.where(_both() & (F.greatest("lo_n", "hi_n") > limit))
     lo_small = F.col("lo_n") <= F.col("hi_n")
-    probe = two.select(
+    probe = large.select(
         *PAIR,
         F.when(lo_small, F.col("friend1")).otherwise(F.col("friend2")).alias("s_owner"),
         F.when(lo_small, F.col("lo_tag")).otherwise(F.col("hi_tag")).alias("s_tag"),
@@ -164,53 +183,48 @@ def _two_sided_hits(owners: DataFrame, sides: DataFrame) -> DataFrame:
     ).select(*PAIR, "x")
 
 
-def mutual_friend_counts(adjacency: DataFrame, keep_zero: bool = False) -> DataFrame:
+def mutual_friend_counts(adjacency: DataFrame, keep_zero: bool = False, limit: int = SMALL_CARRIER) -> DataFrame:
     """``(friend1, friend2, mutual_count int)`` for every pair under the mutual-friend rule.
 
     ``keep_zero`` keeps pairs whose mutual set is empty.
     """
-    owners = owner_sets(adjacency)
-    sides = _pair_sides(owners)
-    both = F.col("lo_n").isNotNull() & F.col("hi_n").isNotNull()
-    one = sides.where(~both).select(*PAIR, F.coalesce("lo_n", "hi_n").cast("int").alias("mutual_count"))
-    hits = _two_sided_hits(owners, sides).groupBy(*PAIR).agg(F.count("*").cast("int").alias("mutual_count"))
+    sets = carriers(owner_sets(adjacency))
+    sides = _pair_sides(sets)
+    one = sides.where(~_both()).select(*PAIR, F.coalesce("lo_n", "hi_n").cast("int").alias("mutual_count"))
+    small = _small_intersections(sets, sides, limit).select(*PAIR, F.size("mutual").alias("mutual_count"))
+    hits = _large_hits(sets, sides, limit).groupBy(*PAIR).agg(F.count("*").cast("int").alias("mutual_count"))
     if keep_zero:
-        two = sides.where(both).select(*PAIR).join(hits, PAIR, "left").select(
-            *PAIR, F.coalesce("mutual_count", F.lit(0)).alias("mutual_count")
-        )
-        return one.unionByName(two)
-    return one.where(F.col("mutual_count") > 0).unionByName(hits)
+        large = sides.where(_both() & (F.greatest("lo_n", "hi_n") > limit)).select(*PAIR)
+        large = large.join(hits, PAIR, "left").select(*PAIR, F.coalesce("mutual_count", F.lit(0)).alias("mutual_count"))
+        return one.unionByName(small).unionByName(large)
+    positive = F.col("mutual_count") > 0
+    return one.where(positive).unionByName(small.where(positive)).unionByName(hits)
 
 
-def mutual_friend_lists(adjacency: DataFrame) -> DataFrame:
+def mutual_friend_lists(adjacency: DataFrame, limit: int = SMALL_CARRIER) -> DataFrame:
     """``(friend1, friend2, mutual array<string>)`` for every pair, empty sets included.
 
     One-sided pairs take their carrier's stored (sorted) set; two-sided pairs
-    gather the ids found in both carriers.
+    intersect their carriers.
     """
-    owners = owner_sets(adjacency)
-    sides = _pair_sides(owners)
-    both = F.col("lo_n").isNotNull() & F.col("hi_n").isNotNull()
-    sets = carriers(owners).select("owner", "tag", "members")
+    sets = carriers(owner_sets(adjacency))
+    sides = _pair_sides(sets)
     one = (
-        sides.where(~both)
+        sides.where(~_both())
         .select(
             *PAIR,
             F.when(F.col("lo_n").isNotNull(), F.col("friend1")).otherwise(F.col("friend2")).alias("owner"),
             F.coalesce("lo_tag", "hi_tag").alias("tag"),
         )
-        .join(sets, ["owner", "tag"])
+        .join(sets.select("owner", "tag", "members"), ["owner", "tag"])
         .select(*PAIR, F.col("members").alias("mutual"))
     )
-    hits = (
-        _two_sided_hits(owners, sides)
-        .groupBy(*PAIR)
-        .agg(F.array_sort(F.collect_list("x")).alias("mutual"))
-    )
-    two = sides.where(both).select(*PAIR).join(hits, PAIR, "left").select(
+    small = _small_intersections(sets, sides, limit)
+    hits = _large_hits(sets, sides, limit).groupBy(*PAIR).agg(F.sort_array(F.collect_list("x")).alias("mutual"))
+    large = sides.where(_both() & (F.greatest("lo_n", "hi_n") > limit)).select(*PAIR).join(hits, PAIR, "left").select(
         *PAIR, F.coalesce("mutual", F.array().cast("array<string>")).alias("mutual")
     )
-    return one.unionByName(two)
+    return one.unionByName(small).unionByName(large)
 
 
 # --- graph structure ---------------------------------------------------------------
@@ -266,7 +280,7 @@ def symmetric_adjacency(adjacency: DataFrame) -> DataFrame:
     return (
         neighbours(adjacency)
         .groupBy("uid")
-        .agg(F.array_sort(F.collect_list("friend")).alias("friends"))
+        .agg(F.sort_array(F.collect_list("friend")).alias("friends"))
         .withColumn("friend_count", F.size("friends"))
     )
 

@@ -173,7 +173,7 @@ def movie_clusters(
     rows = write_table(clusters.first_members(clusters.assign_clusters(model, vectors), _movies(spark, data_dir), n), f"{out}/table")
     member = F.concat_ws("\t", text("movie_id"), text("title"), text("genres"))
     report = rows.groupBy("cluster").agg(
-        F.array_sort(F.collect_list(F.struct("movie_id", member.alias("m")))).alias("ms")
+        F.sort_array(F.collect_list(F.struct("movie_id", member.alias("m")))).alias("ms")
     ).orderBy("cluster")
     write_report(report, F.concat(F.array_join(F.transform("ms", lambda e: e["m"]), ", "), F.lit("\t"), text("cluster")), f"{out}/report")
     return rows.orderBy("cluster", "movie_id")

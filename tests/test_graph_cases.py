@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from agora.operators import graph
@@ -97,3 +98,16 @@ def test_blocked_pairs_equal_unblocked(spark):
     small = sorted(rows_of(graph.common_friend_pairs(adj, block=5)))
     big = sorted(rows_of(graph.common_friend_pairs(adj, block=1 << 20)))
     assert small == big
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_walk_and_array_intersections_agree(spark, folder):
+    adj = src.adjacency(src.load(spark, data_dir(folder), "adjacency"))
+    for keep_zero in (True, False):
+        walked = sorted(rows_of(graph.mutual_friend_counts(adj, keep_zero=keep_zero, limit=0)))
+        arrays = sorted(rows_of(graph.mutual_friend_counts(adj, keep_zero=keep_zero, limit=1 << 30)))
+        mixed = sorted(rows_of(graph.mutual_friend_counts(adj, keep_zero=keep_zero, limit=8)))
+        assert walked == arrays == mixed
+    lists_walked = sorted(rows_of(graph.mutual_friend_lists(adj, limit=0)))
+    lists_arrays = sorted(rows_of(graph.mutual_friend_lists(adj, limit=1 << 30)))
+    assert lists_walked == lists_arrays
