@@ -27,7 +27,7 @@ is stored once (a "carrier" keyed by its owner) and pairs refer to it:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR = ["friend1", "friend2"]
@@ -390,3 +390,20 @@ def duplicate_profiles(profiles: DataFrame, cols: list[str]) -> DataFrame:
         .where(F.col("profile_lines") >= 2)
     )
 
+
+
+def friend_recommendations(adjacency: DataFrame, k: int = 10, block: int = 2048) -> DataFrame:
+    """``(uid, candidate, common_count, rank)``: each user's k best non-friends by common friends.
+
+    Candidates share at least one friend with the user and are not linked to
+    it; ties go to the smaller candidate id. The per-user limit is applied as a
+    window group limit, which keeps at most k rows per user in every task
+    before the shuffle, so a user with millions of candidates never gathers
+    them in one place.
+    """
+    pairs = common_friend_pairs(adjacency, block).where(~F.col("linked"))
+    both = pairs.select(F.col("user1").alias("uid"), F.col("user2").alias("candidate"), "common_count").unionByName(
+        pairs.select(F.col("user2").alias("uid"), F.col("user1").alias("candidate"), "common_count")
+    )
+    w = Window.partitionBy("uid").orderBy(F.desc("common_count"), "candidate")
+    return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

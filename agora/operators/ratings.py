@@ -104,3 +104,23 @@ def duplicate_pairs(ratings: DataFrame) -> DataFrame:
         )
         .where(F.col("n_lines") >= 2)
     )
+
+
+def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(genre, n_movies, n_ratings, mean_rating)`` over the rated movies of each genre.
+
+    Ratings are summed per movie first (map-side combined, so a hugely
+    popular movie is one row per task), then spread over the movie's
+    '|'-separated genres; '(no genres listed)' names no genre. A movie listed
+    on several metadata lines counts once per genre.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    genres = movies.select(
+        F.col("movie_id").alias("movie_key"), F.explode(F.split("genres", r"\|")).alias("genre")
+    ).where((F.col("genre") != "") & (F.col("genre") != "(no genres listed)")).distinct()
+    joined = per_movie.join(genres, F.col("movie_id").cast("string") == F.col("movie_key"))
+    return joined.groupBy("genre").agg(
+        F.count("*").alias("n_movies"),
+        F.sum("n").alias("n_ratings"),
+        (F.sum("s") / F.sum("n")).alias("mean_rating"),
+    )

@@ -92,6 +92,11 @@ def common_friends_any_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.common_friend_pairs(_adjacency(spark, data_dir))
 
 
+def friend_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each user's k unlinked users with the most common friends."""
+    return graph.friend_recommendations(_adjacency(spark, data_dir), k)
+
+
 def friends_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph ids with no profile line, and how many others list them."""
     every_line = src.adjacency_lines(src.load(spark, data_dir, "adjacency"))

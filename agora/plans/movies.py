@@ -132,6 +132,11 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.movie_stats(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def movie_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rated movies, ratings and mean rating."""
+    return ops.genre_ratings(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-movie pairs rated on several lines."""
     return ops.duplicate_pairs(_ratings(spark, data_dir))
@@ -217,6 +222,14 @@ SELECT user_id, movie_id, CAST(count(*) AS INTEGER) AS n_lines, CAST(count(DISTI
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM r GROUP BY user_id, movie_id HAVING count(*) >= 2"""
 
+MOVIE_GENRE_RATINGS_DUCKDB = _RATINGS_CTE + """,
+g AS (SELECT DISTINCT movie_id, unnest(string_split(f[3], '|')) AS genre
+      FROM (SELECT f[1] AS movie_id, f FROM (SELECT string_split(line, '::') AS f FROM movies) WHERE len(f) >= 3))
+SELECT g.genre, count(DISTINCT r.movie_id) AS n_movies, count(*) AS n_ratings, avg(r.rating) AS mean_rating
+FROM r JOIN g ON g.movie_id = CAST(r.movie_id AS VARCHAR)
+WHERE g.genre NOT IN ('', '(no genres listed)')
+GROUP BY g.genre"""
+
 VECTORS_WITHOUT_METADATA_DUCKDB = _RATINGS_CTE + """
 SELECT movie_id, bool_and(list_bool_and(list_transform(features, lambda x: x = 0))) AS all_zero
 FROM v WHERE movie_id NOT IN (SELECT movie_id FROM m) GROUP BY movie_id"""
