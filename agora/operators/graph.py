@@ -285,13 +285,14 @@ def symmetric_adjacency(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def triangle_count(adjacency: DataFrame) -> DataFrame:
+def triangle_count(adjacency: DataFrame, block: int = 2048) -> DataFrame:
     """One row ``(edges, triangles)`` of the undirected friend graph.
 
     Edges are oriented from the lower to the higher (degree, id) end; each
     triangle is then found exactly once, from its lowest node, by pairing two
     of that node's out-neighbours and probing the edge between them. Out-degrees
-    are at most sqrt(2m), so no node's pairing step is quadratic in its degree.
+    are at most sqrt(2m), so no node's pairing step is quadratic in its degree,
+    and the pairing itself runs in bounded blocks (:func:`pairs_within`).
     """
     pairs = linked_pairs(listed_edges(adjacency)).select(*PAIR)
     both = pairs.select(F.col("friend1").alias("v"), F.col("friend2").alias("w")).unionByName(
@@ -308,10 +309,13 @@ def triangle_count(adjacency: DataFrame) -> DataFrame:
         F.when(first_low, F.col("friend2")).otherwise(F.col("friend1")).alias("v"),
         F.when(first_low, F.col("d2")).otherwise(F.col("d1")).alias("dv"),
     )
-    a = oriented.select("u", F.col("v").alias("a"), F.col("dv").alias("da"))
-    b = oriented.select("u", F.col("v").alias("b"), F.col("dv").alias("db"))
-    wedges = a.join(b, "u").where(F.struct("da", "a") < F.struct("db", "b"))
-    closed = wedges.join(oriented.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"], "left_semi")
+    wedges = pairs_within(oriented, "u", "v", ["dv"], block)
+    a_low = F.struct(F.col("a.dv"), F.col("a.v")) < F.struct(F.col("b.dv"), F.col("b.v"))
+    probes = wedges.select(
+        F.when(a_low, F.col("a.v")).otherwise(F.col("b.v")).alias("a"),
+        F.when(a_low, F.col("b.v")).otherwise(F.col("a.v")).alias("b"),
+    )
+    closed = probes.join(oriented.select(F.col("u").alias("a"), F.col("v").alias("b")), ["a", "b"], "left_semi")
     tagged = pairs.select(F.lit(1).alias("e"), F.lit(0).alias("t")).unionByName(
         closed.select(F.lit(0).alias("e"), F.lit(1).alias("t"))
     )
@@ -321,30 +325,45 @@ def triangle_count(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def common_friend_pairs(adjacency: DataFrame, block: int = 2048) -> DataFrame:
-    """``(user1, user2, common_count, linked)`` for every pair sharing at least one friend.
+def pairs_within(df: DataFrame, group: str, item: str, carry: list[str] | None = None, block: int = 2048) -> DataFrame:
+    """Every unordered pair of distinct ``item`` values sharing a ``group``: ``(group, a, b)``.
 
-    The pairs around one user x are all pairs of x's neighbours, so a user with
-    d links makes d²/2 of them. Neighbours of x are hashed into ceil(d / block)
-    blocks and each pair of blocks becomes its own join key, so no task pairs
-    more than block² ids however large d grows; counts are then summed per pair
-    with map-side combining.
+    ``a`` and ``b`` are structs of ``item`` and the ``carry`` columns. A group
+    of d items makes d²/2 pairs, so the items of each group are hashed into
+    ceil(d / block) blocks and every pair of blocks becomes its own join key:
+    no task pairs more than block² rows however large one group grows, and a
+    group of at most ``block`` items is a plain self-join on its key.
     """
-    nb = neighbours(adjacency).select(F.col("uid").alias("x"), F.col("friend").alias("v"))
-    sizes = nb.groupBy("x").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("nblk"))
-    blocked = nb.join(sizes, "x").withColumn("blk", F.pmod(F.xxhash64("v"), F.col("nblk")).cast("int"))
+    cols = [item, *(carry or [])]
+    sizes = df.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("_nblk"))
+    blocked = df.join(sizes, group).withColumn("_blk", F.pmod(F.xxhash64(item), F.col("_nblk")).cast("int"))
     left = blocked.select(
-        "x", F.col("v").alias("a"), F.col("blk").alias("bi"),
-        F.explode(F.sequence(F.col("blk"), F.col("nblk") - 1)).alias("bj"),
+        group, F.struct(*cols).alias("a"), F.col("_blk").alias("_bi"),
+        F.explode(F.sequence(F.col("_blk"), F.col("_nblk") - 1)).alias("_bj"),
     )
     right = blocked.select(
-        "x", F.col("v").alias("b"), F.col("blk").alias("bj"),
-        F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("bi"),
+        group, F.struct(*cols).alias("b"), F.col("_blk").alias("_bj"),
+        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi"),
+    )
+    return (
+        left.join(right, [group, "_bi", "_bj"])
+        .where((F.col("_bi") < F.col("_bj")) | (F.col(f"a.{item}") < F.col(f"b.{item}")))
+        .select(group, "a", "b")
     )
+
+
+def common_friend_pairs(adjacency: DataFrame, block: int = 2048) -> DataFrame:
+    """``(user1, user2, common_count, linked)`` for every pair sharing at least one friend.
+
+    The pairs around one user x are all pairs of x's neighbours, generated in
+    bounded blocks by :func:`pairs_within`; counts are then summed per pair
+    with map-side combining.
+    """
+    nb = neighbours(adjacency).select(F.col("uid").alias("x"), F.col("friend").alias("v"))
+    a, b = F.col("a.v"), F.col("b.v")
     pairs = (
-        left.join(right, ["x", "bi", "bj"])
-        .where((F.col("bi") < F.col("bj")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("user1"), F.greatest("a", "b").alias("user2"))
+        pairs_within(nb, "x", "v", block=block)
+        .select(F.least(a, b).alias("user1"), F.greatest(a, b).alias("user2"))
         .groupBy("user1", "user2")
         .agg(F.count("*").cast("int").alias("common_count"))
     )

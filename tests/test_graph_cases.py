@@ -111,3 +111,9 @@ def test_walk_and_array_intersections_agree(spark, folder):
     lists_walked = sorted(rows_of(graph.mutual_friend_lists(adj, limit=0)))
     lists_arrays = sorted(rows_of(graph.mutual_friend_lists(adj, limit=1 << 30)))
     assert lists_walked == lists_arrays
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_blocked_triangles_equal_unblocked(spark, folder):
+    adj = src.adjacency(src.load(spark, data_dir(folder), "adjacency"))
+    assert rows_of(graph.triangle_count(adj, block=3)) == rows_of(graph.triangle_count(adj, block=1 << 20))
