@@ -69,8 +69,9 @@ def _lloyd(x: np.ndarray, k: int, seed: int, iters: int = 300) -> float:
     return float(((x - c[lab]) ** 2).sum())
 
 
-def test_cluster_assignments_laws(spark):
-    d = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_cluster_assignments_laws(spark, folder):
+    d = data_dir(folder)
     assign = {r.movie_id: r.cluster for r in movies.movie_cluster_assignments(spark, d).collect()}
     from agora.operators.clusters import one_vector_per_movie
     from agora.sources import lines as src
