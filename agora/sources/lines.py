@@ -70,14 +70,39 @@ def decimal_or_null(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL), text.cast("double"))
 
 
+def _keep(df: DataFrame, cond: Column, cols: tuple[str, ...]) -> DataFrame:
+    """The rows of ``df`` meeting ``cond``, projected to ``cols``.
+
+    Rows are emitted by exploding a zero-or-one element array rather than by a
+    filter: the optimizer pushes a filter below the projection that split the
+    line and inlines the split into it, which would split every line again for
+    each field the rule looks at.
+    """
+    kept = F.explode(F.when(cond, F.array(F.struct(*cols))).otherwise(F.array())).alias("_row")
+    return df.select(kept).select("_row.*")
+
+
 def well_formed(df: DataFrame, *cols: str) -> DataFrame:
     """Rows whose line passed its rule, with the parsed columns."""
-    return df.where(F.col("reason").isNull()).select(*cols)
+    return _keep(df, F.col("reason").isNull(), cols)
 
 
 def quarantined(df: DataFrame) -> DataFrame:
     """Rows whose line failed its rule: the raw line and why."""
-    return df.where(F.col("reason").isNotNull()).select("line", "reason")
+    return _keep(df, F.col("reason").isNotNull(), ("line", "reason"))
+
+
+def _split_once(lines: DataFrame, sep: str) -> DataFrame:
+    """``lines`` with its pieces ``_f`` and their count ``_n`` computed once per line.
+
+    Kept as a projection of its own so that the split (a regex for multi-character
+    separators) is not repeated in every branch of the checks that use it.
+    """
+    return lines.select("line", fields(sep).alias("_f")).withColumn("_n", F.size("_f"))
+
+
+def _piece(i: int) -> Column:
+    return F.get(F.col("_f"), i)
 
 
 # --- adjacency: uid<TAB>f1,f2,... -------------------------------------------------
@@ -88,12 +113,11 @@ def check_adjacency(lines: DataFrame) -> DataFrame:
     A line is well formed when it holds exactly one TAB. A well-formed line may
     list nobody (``friends`` is then empty).
     """
-    parts = fields("\t")
-    ok = F.size(parts) == 2
-    friends = F.filter(F.split(F.get(parts, 1), ",", -1), lambda x: x != "")
-    return lines.select(
+    ok = F.col("_n") == 2
+    friends = F.filter(F.split(_piece(1), ",", -1), lambda x: x != "")
+    return _split_once(lines, "\t").select(
         "line",
-        F.when(ok, F.get(parts, 0)).alias("uid"),
+        F.when(ok, _piece(0)).alias("uid"),
         F.when(ok, friends).alias("friends"),
         F.when(~ok, F.lit("expected exactly one TAB")).alias("reason"),
     )
@@ -113,12 +137,11 @@ def adjacency(lines: DataFrame) -> DataFrame:
 
 def check_users(lines: DataFrame, min_fields: int = 10) -> DataFrame:
     """Adds the ten profile columns and ``reason``; fields past the tenth are ignored."""
-    parts = fields(",")
-    ok = F.size(parts) >= min_fields
-    cols = [F.when(ok, F.get(parts, i)).alias(name) for i, name in enumerate(USER_FIELDS)]
-    return lines.select(
+    ok = F.col("_n") >= min_fields
+    cols = [F.when(ok, _piece(i)).alias(name) for i, name in enumerate(USER_FIELDS)]
+    return _split_once(lines, ",").select(
         "line", *cols,
-        F.when(~ok, F.format_string("expected at least 10 fields, found %d", F.size(parts))).alias("reason"),
+        F.when(~ok, F.format_string("expected at least 10 fields, found %d", F.col("_n"))).alias("reason"),
     )
 
 
@@ -134,14 +157,13 @@ def check_business(lines: DataFrame, exact: bool = True) -> DataFrame:
     ``exact`` requires exactly three fields; otherwise three or more are
     accepted and the first three used.
     """
-    parts = fields("::")
-    n = F.size(parts)
+    n = F.col("_n")
     ok = (n == 3) if exact else (n >= 3)
-    return lines.select(
+    return _split_once(lines, "::").select(
         "line",
-        F.when(ok, F.get(parts, 0)).alias("bid"),
-        F.when(ok, F.get(parts, 1)).alias("full_address"),
-        F.when(ok, F.get(parts, 2)).alias("categories"),
+        F.when(ok, _piece(0)).alias("bid"),
+        F.when(ok, _piece(1)).alias("full_address"),
+        F.when(ok, _piece(2)).alias("categories"),
         F.when(~ok, F.format_string("expected 3 fields, found %d", n)).alias("reason"),
     )
 
@@ -158,22 +180,21 @@ def check_reviews(lines: DataFrame, exact: bool = True, numeric_stars: bool = Tr
     ``exact`` requires exactly four fields (else four or more, first four used);
     ``numeric_stars`` also requires the fourth to be a decimal number.
     """
-    parts = fields("::")
-    n = F.size(parts)
+    n = F.col("_n")
     width_ok = (n == 4) if exact else (n >= 4)
-    stars_text = F.get(parts, 3)
-    stars = decimal_or_null(stars_text)
+    split = _split_once(lines, "::").withColumn("_stars", decimal_or_null(_piece(3)))
+    stars = F.col("_stars")
     ok = width_ok & stars.isNotNull() if numeric_stars else width_ok
     reason = (
         F.when(~width_ok, F.format_string("expected 4 fields, found %d", n))
         .when(~ok, F.lit("stars is not a number"))
     )
-    return lines.select(
+    return split.select(
         "line",
-        F.when(ok, F.get(parts, 0)).alias("review_id"),
-        F.when(ok, F.get(parts, 1)).alias("user_id"),
-        F.when(ok, F.get(parts, 2)).alias("bid"),
-        F.when(ok, stars_text).alias("stars_text"),
+        F.when(ok, _piece(0)).alias("review_id"),
+        F.when(ok, _piece(1)).alias("user_id"),
+        F.when(ok, _piece(2)).alias("bid"),
+        F.when(ok, _piece(3)).alias("stars_text"),
         F.when(ok, stars).alias("stars"),
         reason.alias("reason"),
     )
@@ -190,28 +211,31 @@ def reviews(lines: DataFrame, exact: bool = True, numeric_stars: bool = True) ->
 
 def check_ratings(lines: DataFrame) -> DataFrame:
     """Adds ``user_id`` int, ``movie_id`` int, ``rating`` double, ``ts`` bigint and ``reason``."""
-    parts = fields("::")
-    n = F.size(parts)
-    u, m, r, t = (F.get(parts, i) for i in range(4))
-    user_id = F.when(u.rlike(INTEGER), u.try_cast("int"))
-    movie_id = F.when(m.rlike(INTEGER), m.try_cast("int"))
-    rating = decimal_or_null(r)
-    ts = F.when(t.rlike(INTEGER), t.try_cast("bigint"))
+    u, m, r, t = (_piece(i) for i in range(4))
+    typed = _split_once(lines, "::").select(
+        "line",
+        "_n",
+        F.when(u.rlike(INTEGER), u.try_cast("int")).alias("_u"),
+        F.when(m.rlike(INTEGER), m.try_cast("int")).alias("_m"),
+        decimal_or_null(r).alias("_r"),
+        F.when(t.rlike(INTEGER), t.try_cast("bigint")).alias("_t"),
+    )
     reason = (
-        F.when(n != 4, F.format_string("expected 4 fields, found %d", n))
-        .when(user_id.isNull(), F.lit("user_id is not a 32-bit integer"))
-        .when(movie_id.isNull(), F.lit("movie_id is not a 32-bit integer"))
-        .when(rating.isNull(), F.lit("rating is not a number"))
-        .when(ts.isNull(), F.lit("timestamp is not an integer"))
+        F.when(F.col("_n") != 4, F.format_string("expected 4 fields, found %d", F.col("_n")))
+        .when(F.col("_u").isNull(), F.lit("user_id is not a 32-bit integer"))
+        .when(F.col("_m").isNull(), F.lit("movie_id is not a 32-bit integer"))
+        .when(F.col("_r").isNull(), F.lit("rating is not a number"))
+        .when(F.col("_t").isNull(), F.lit("timestamp is not an integer"))
     )
-    ok = reason.isNull()
-    return lines.select(
+    checked = typed.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return checked.select(
         "line",
-        F.when(ok, user_id).alias("user_id"),
-        F.when(ok, movie_id).alias("movie_id"),
-        F.when(ok, rating).alias("rating"),
-        F.when(ok, ts).alias("ts"),
-        reason.alias("reason"),
+        F.when(ok, F.col("_u")).alias("user_id"),
+        F.when(ok, F.col("_m")).alias("movie_id"),
+        F.when(ok, F.col("_r")).alias("rating"),
+        F.when(ok, F.col("_t")).alias("ts"),
+        "reason",
     )
 
 
@@ -223,20 +247,21 @@ def ratings(lines: DataFrame) -> DataFrame:
 
 def check_item_vectors(lines: DataFrame, dim: int = ITEM_DIM) -> DataFrame:
     """Adds ``movie_id`` and ``features`` array<double> of length ``dim``, and ``reason``."""
-    parts = fields(" ")
-    values = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1)))
-    numbers = F.transform(values, decimal_or_null)
-    n_values = F.size(parts) - 1
+    split = _split_once(lines, " ").withColumn(
+        "_v", F.transform(F.slice(F.col("_f"), 2, F.greatest(F.col("_n") - 1, F.lit(1))), decimal_or_null)
+    )
+    n_values = F.col("_n") - 1
     reason = (
         F.when(n_values != dim, F.format_string("expected %d values, found %d", F.lit(dim), n_values))
-        .when(~F.forall(numbers, lambda x: x.isNotNull()), F.lit("a value is not a number"))
+        .when(~F.forall("_v", lambda x: x.isNotNull()), F.lit("a value is not a number"))
     )
-    ok = reason.isNull()
-    return lines.select(
+    checked = split.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return checked.select(
         "line",
-        F.when(ok, F.get(parts, 0)).alias("movie_id"),
-        F.when(ok, numbers).alias("features"),
-        reason.alias("reason"),
+        F.when(ok, _piece(0)).alias("movie_id"),
+        F.when(ok, F.col("_v")).alias("features"),
+        "reason",
     )
 
 
@@ -248,14 +273,13 @@ def item_vectors(lines: DataFrame, dim: int = ITEM_DIM) -> DataFrame:
 
 def check_movies(lines: DataFrame) -> DataFrame:
     """Adds ``movie_id``, ``title``, ``genres`` (first three fields) and ``reason``."""
-    parts = fields("::")
-    n = F.size(parts)
+    n = F.col("_n")
     ok = n >= 3
-    return lines.select(
+    return _split_once(lines, "::").select(
         "line",
-        F.when(ok, F.get(parts, 0)).alias("movie_id"),
-        F.when(ok, F.get(parts, 1)).alias("title"),
-        F.when(ok, F.get(parts, 2)).alias("genres"),
+        F.when(ok, _piece(0)).alias("movie_id"),
+        F.when(ok, _piece(1)).alias("title"),
+        F.when(ok, _piece(2)).alias("genres"),
         F.when(~ok, F.format_string("expected at least 3 fields, found %d", n)).alias("reason"),
     )
 
