@@ -72,3 +72,10 @@ def test_top_k_side_is_broadcast(spark):
     counts = graph.mutual_friend_counts(src.adjacency(src.load(spark, d, "adjacency")))
     plan = _plan(attach_profiles(top_pairs(counts), src.users(src.load(spark, d, "users"))))
     assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan
+
+
+def test_per_group_limits_run_before_the_shuffle(spark):
+    d = data_dir("sf0.001")
+    adj = src.adjacency(src.load(spark, d, "adjacency"))
+    plan = _plan(graph.friend_recommendations(adj))
+    assert plan.count("WindowGroupLimit") == 2
