@@ -30,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.session import output_root
+
 PAIR = ["friend1", "friend2"]
 
 
@@ -186,9 +188,12 @@ def _large_hits(sets: DataFrame, sides: DataFrame, limit: int) -> DataFrame:
 def mutual_friend_counts(adjacency: DataFrame, keep_zero: bool = False, limit: int = SMALL_CARRIER) -> DataFrame:
     """``(friend1, friend2, mutual_count int)`` for every pair under the mutual-friend rule.
 
-    ``keep_zero`` keeps pairs whose mutual set is empty.
+    ``keep_zero`` keeps pairs whose mutual set is empty. The carriers are read
+    by several steps, so they are checkpointed (eagerly) to the session's
+    checkpoint folder first.
     """
-    sets = carriers(owner_sets(adjacency))
+    output_root(adjacency.sparkSession)
+    sets = carriers(owner_sets(adjacency)).checkpoint()
     sides = _pair_sides(sets)
     one = sides.where(~_both()).select(*PAIR, F.coalesce("lo_n", "hi_n").cast("int").alias("mutual_count"))
     small = _small_intersections(sets, sides, limit).select(*PAIR, F.size("mutual").alias("mutual_count"))
@@ -207,7 +212,8 @@ def mutual_friend_lists(adjacency: DataFrame, limit: int = SMALL_CARRIER) -> Dat
     One-sided pairs take their carrier's stored (sorted) set; two-sided pairs
     intersect their carriers.
     """
-    sets = carriers(owner_sets(adjacency))
+    output_root(adjacency.sparkSession)
+    sets = carriers(owner_sets(adjacency)).checkpoint()
     sides = _pair_sides(sets)
     one = (
         sides.where(~_both())
@@ -293,8 +299,13 @@ def triangle_count(adjacency: DataFrame, block: int = 2048) -> DataFrame:
     of that node's out-neighbours and probing the edge between them. Out-degrees
     are at most sqrt(2m), so no node's pairing step is quadratic in its degree,
     and the pairing itself runs in bounded blocks (:func:`pairs_within`).
+
+    The edge list and its oriented form are each used several times, so both
+    are checkpointed to the session's checkpoint folder (eagerly): later steps
+    read them back instead of re-deriving them, and their lineage is cut.
     """
-    pairs = linked_pairs(listed_edges(adjacency)).select(*PAIR)
+    output_root(adjacency.sparkSession)
+    pairs = linked_pairs(listed_edges(adjacency)).select(*PAIR).checkpoint()
     both = pairs.select(F.col("friend1").alias("v"), F.col("friend2").alias("w")).unionByName(
         pairs.select(F.col("friend2").alias("v"), F.col("friend1").alias("w"))
     )
@@ -308,7 +319,7 @@ def triangle_count(adjacency: DataFrame, block: int = 2048) -> DataFrame:
         F.when(first_low, F.col("friend1")).otherwise(F.col("friend2")).alias("u"),
         F.when(first_low, F.col("friend2")).otherwise(F.col("friend1")).alias("v"),
         F.when(first_low, F.col("d2")).otherwise(F.col("d1")).alias("dv"),
-    )
+    ).checkpoint()
     wedges = pairs_within(oriented, "u", "v", ["dv"], block)
     a_low = F.struct(F.col("a.dv"), F.col("a.v")) < F.struct(F.col("b.dv"), F.col("b.v"))
     probes = wedges.select(
@@ -359,7 +370,10 @@ def common_friend_pairs(adjacency: DataFrame, block: int = 2048) -> DataFrame:
     bounded blocks by :func:`pairs_within`; counts are then summed per pair
     with map-side combining.
     """
-    nb = neighbours(adjacency).select(F.col("uid").alias("x"), F.col("friend").alias("v"))
+    linked = linked_pairs(listed_edges(adjacency)).select(*PAIR)
+    nb = linked.select(F.col("friend1").alias("x"), F.col("friend2").alias("v")).unionByName(
+        linked.select(F.col("friend2").alias("x"), F.col("friend1").alias("v"))
+    )
     a, b = F.col("a.v"), F.col("b.v")
     pairs = (
         pairs_within(nb, "x", "v", block=block)
@@ -367,9 +381,7 @@ def common_friend_pairs(adjacency: DataFrame, block: int = 2048) -> DataFrame:
         .groupBy("user1", "user2")
         .agg(F.count("*").cast("int").alias("common_count"))
     )
-    links = linked_pairs(listed_edges(adjacency)).select(
-        F.col("friend1").alias("user1"), F.col("friend2").alias("user2"), F.lit(True).alias("linked")
-    )
+    links = linked.select(F.col("friend1").alias("user1"), F.col("friend2").alias("user2"), F.lit(True).alias("linked"))
     return pairs.join(links, ["user1", "user2"], "left").select(
         "user1", "user2", "common_count", F.coalesce("linked", F.lit(False)).alias("linked")
     )
