@@ -158,3 +158,25 @@ def listing_conflicts(business: DataFrame) -> DataFrame:
         .agg(F.sum("listings").cast("bigint").alias("listing_lines"), F.count("*").cast("int").alias("versions"))
         .where(F.col("versions") >= 2)
     )
+
+
+def reviewer_bias(reviews: DataFrame) -> DataFrame:
+    """``(user_id, n_reviews, mean_stars, mean_business_stars, bias)`` per reviewer.
+
+    ``bias`` is the reviewer's mean of (stars − the reviewed business's mean
+    stars): negative for harsh reviewers, positive for generous ones. Business
+    means are one aggregated row per bid joined back onto the reviews, so a
+    heavily reviewed business is a single build row (split across tasks by
+    adaptive skew handling when the join is not broadcast).
+    """
+    means = reviews.groupBy("bid").agg(F.avg("stars").alias("business_mean"))
+    return (
+        reviews.join(means, "bid")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.avg("stars").alias("mean_stars"),
+            F.avg("business_mean").alias("mean_business_stars"),
+            F.avg(F.col("stars") - F.col("business_mean")).alias("bias"),
+        )
+    )

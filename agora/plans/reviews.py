@@ -119,6 +119,11 @@ def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.user_mean_rating(_distinct_reviews(spark, data_dir))
 
 
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: mean stars against the mean stars of the businesses they review."""
+    return ops.reviewer_bias(_distinct_reviews(spark, data_dir))
+
+
 def city_businesses(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """Distinct listings whose address names ``city``."""
     return ops.city_businesses(_business(spark, data_dir), city)
@@ -268,6 +273,12 @@ FROM rev_distinct r GROUP BY r.bid"""
 USER_MEAN_RATING_DUCKDB = _CTES + """
 SELECT user_id, count(*) AS n_reviews, avg(stars) AS mean_stars FROM rev_distinct GROUP BY user_id"""
 
+REVIEWER_RATING_BIAS_DUCKDB = _CTES + """,
+m AS (SELECT bid, avg(stars) AS business_mean FROM rev_distinct GROUP BY bid)
+SELECT r.user_id, count(*) AS n_reviews, avg(r.stars) AS mean_stars, avg(m.business_mean) AS mean_business_stars,
+       avg(r.stars - m.business_mean) AS bias
+FROM rev_distinct r JOIN m USING (bid) GROUP BY r.user_id"""
+
 CITY_BUSINESSES_DUCKDB = _CTES + """
 SELECT DISTINCT bid, full_address, categories FROM biz WHERE contains(full_address, 'Palo Alto')"""
 

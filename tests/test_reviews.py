@@ -21,6 +21,7 @@ CASES = [
     ("city_user_ratings", reviews.CITY_USER_RATINGS_DUCKDB, True),
     ("city_user_ratings_sql", reviews.CITY_USER_RATINGS_SQL_DUCKDB, True),
     ("review_store_merge", reviews.REVIEW_STORE_MERGE_DUCKDB, False),
+    ("reviewer_rating_bias", reviews.REVIEWER_RATING_BIAS_DUCKDB, False),
 ]
 
 
