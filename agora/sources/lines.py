@@ -92,6 +92,43 @@ def quarantined(df: DataFrame) -> DataFrame:
     return _keep(df, F.col("reason").isNotNull(), ("line", "reason"))
 
 
+def strict(df: DataFrame, *cols: str) -> DataFrame:
+    """The parsed columns of a checked table, failing the job on the first malformed line.
+
+    The check is an expression evaluated while the rows stream through
+    (``raise_error`` guarding the first parsed column), so it costs no extra
+    pass over the input; it fires wherever that column is read.
+    """
+    first, *rest = cols
+    guarded = F.when(
+        F.col("reason").isNotNull(),
+        F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("line"))),
+    ).otherwise(F.col(first))
+    return df.select(guarded.alias(first), *rest)
+
+
+def parse(df: DataFrame, cols: list[str], on_malformed: str = "drop") -> DataFrame:
+    """The parsed rows of a checked table under a malformed-line policy.
+
+    ``drop`` keeps well-formed lines only, ``fail`` raises on the first
+    malformed line, ``keep`` returns every line with its ``reason`` (null
+    when well formed).
+    """
+    if on_malformed == "drop":
+        return well_formed(df, *cols)
+    if on_malformed == "fail":
+        return strict(df, *cols)
+    if on_malformed == "keep":
+        return df.select("line", *cols, "reason")
+    raise ValueError(f"on_malformed must be 'drop', 'fail' or 'keep', not {on_malformed!r}")
+
+
+def read_delimited(spark: SparkSession, path: str, table: str, on_malformed: str = "drop") -> DataFrame:
+    """Read one raw line table at ``path`` with the rule of ``table`` (see ``CHECKS``)."""
+    check, cols = CHECKS[table]
+    return parse(check(read_lines(spark, path)), cols, on_malformed)
+
+
 def _split_once(lines: DataFrame, sep: str) -> DataFrame:
     """``lines`` with its pieces ``_f`` and their count ``_n`` computed once per line.
 

@@ -48,3 +48,21 @@ def test_adjacency_edge_lines(spark):
     d = line_tables({"adjacency": ["1\t2,3,", "2 1,3", "3\t", "4\t1\t2", "5\t1,,1"]})
     got = sorted(rows_of(ingest.read_adjacency(spark, d)))
     assert got == [("1", ("2", "3")), ("5", ("1", "1"))]
+
+
+def test_malformed_policies(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from agora.sources import lines as src
+
+    d = line_tables({"business": ["b1::1 Oak St::List(Food)", "b4::4 Fir St"]})
+    path = os.path.join(d, "business.parquet")
+    assert [r.bid for r in src.read_delimited(spark, path, "business", "drop").collect()] == ["b1"]
+    kept = src.read_delimited(spark, path, "business", "keep").collect()
+    assert {(r.bid, r.reason) for r in kept} == {(None, "expected 3 fields, found 2"), ("b1", None)}
+    with pytest.raises((PySparkException, CapturedException, Exception)) as err:
+        src.read_delimited(spark, path, "business", "fail").collect()
+    assert "malformed line" in str(err.value)
+    with pytest.raises(ValueError):
+        src.read_delimited(spark, path, "business", "ignore")
