@@ -23,6 +23,10 @@ is stored once (a "carrier" keyed by its owner) and pairs refer to it:
   enumerates pairs of at most sqrt(2m) out-neighbours;
 * pairs of users sharing a friend (whose number is itself quadratic in a
   friend's degree) are generated in bounded blocks spread over many tasks.
+
+Intermediates that several steps read (carriers, edge lists) are checkpointed
+to the session's checkpoint folder, which cuts their lineage and keeps the
+plans from re-deriving them.
 """
 
 from __future__ import annotations
