@@ -72,3 +72,20 @@ def test_restart_neither_loses_nor_repeats(spark, job):
         got = rows_of(spark.read.parquet(os.path.join(out, "posts")))
         want = duck_rows(duck(d), streams.POST_SENTIMENT_STREAM_DUCKDB)
     assert_same_rows(got, want)
+
+
+def test_sentiment_stream_on_its_two_second_trigger(spark):
+    d = data_dir("odd")
+    staged = _chunks(os.path.join(d, "posts.parquet"), 2)
+    source = tempfile.mkdtemp(prefix="agora-source-")
+    out = os.path.join(tempfile.mkdtemp(prefix="agora-stream-"), "job")
+    for p in staged:
+        os.link(p, os.path.join(source, os.path.basename(p)))
+    q = streams.start_post_sentiment_stream(spark, source, out)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert q.lastProgress is not None
+    got = rows_of(spark.read.parquet(os.path.join(out, "posts")))
+    assert_same_rows(got, duck_rows(duck(d), streams.POST_SENTIMENT_STREAM_DUCKDB))
