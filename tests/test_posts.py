@@ -62,3 +62,17 @@ def test_keyword_rule(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r.m for r in df.select(matched_keywords(F.col("text"), ["Velkor", "Brenmoor"]).alias("m")).collect()]
     assert got == [["Velkor"], [], ["Brenmoor", "Velkor"], ["Velkor"], [], []]
+
+
+def test_json_lines_round_trip(spark):
+    import tempfile
+
+    from agora.sources.posts import read_posts
+
+    d = data_dir("odd")
+    parquet = read_posts(spark, f"{d}/posts.parquet")
+    folder = tempfile.mkdtemp(prefix="agora-json-") + "/posts"
+    parquet.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(folder)
+    back = read_posts(spark, folder, fmt="json")
+    assert back.schema == parquet.schema
+    assert_same_rows(rows_of(back), rows_of(parquet))
