@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -71,15 +72,15 @@ def parts(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)]) if a < b]
 
 
-def encode(text: str | None, ranks: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]:
+def encode(text: str | None, ranks: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
     """The ids of a whole text, without special tokens; none for a null or empty one."""
     known = encoding(ranks)
-    return [i for part in parts(text or "", chunk, overlap) for i in known.encode_ordinary(part)]
+    return np.concatenate([np.array(known.encode_ordinary(part), np.int32) for part in parts(text or "", chunk, overlap)])
 
 
-def decode(ids: list[int], ranks: str) -> bytes:
+def decode(ids: np.ndarray, ranks: str) -> bytes:
     """The bytes that the ids stand for."""
-    return encoding(ranks).decode_bytes(ids)
+    return encoding(ranks).decode_bytes(ids.tolist())
 
 
 def encoded(text: Column, ranks: Broadcast) -> Column:
@@ -87,7 +88,9 @@ def encoded(text: Column, ranks: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array([encode(t.as_py(), ranks.value) for t in texts], pa.list_(pa.int32()))
+        rows = [encode(t.as_py(), ranks.value) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else [], pa.int32()))
 
     return ids(text)
 
@@ -97,7 +100,7 @@ def decoded(ids: Column, ranks: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def raw(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else decode(x, ranks.value) for x in lists.to_pylist()], pa.binary())
+        return pa.array([decode(x.values.to_numpy(), ranks.value) if x.is_valid else None for x in lists], pa.binary())
 
     return raw(ids)
 

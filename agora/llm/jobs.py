@@ -10,7 +10,6 @@ import hashlib
 import os
 import zlib
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +103,11 @@ def byte_encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str |
 
     @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def summed(lists: pa.Array) -> pa.Array:
-        ids = [np.array(x, "<u4") for x in lists.to_pylist()]
+        rows = [x.values.to_numpy() for x in lists]
         return pa.StructArray.from_arrays([
-            pa.array([len(x) for x in ids], pa.int64()),
-            pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]),
-            pa.array([hashlib.sha256(byte_bpe.decode(x.tolist(), ranks.value)).hexdigest() for x in ids]),
+            pa.array(map(len, rows), pa.int64()),
+            pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in rows], pa.string()),
+            pa.array([hashlib.sha256(byte_bpe.decode(x, ranks.value)).hexdigest() for x in rows], pa.string()),
         ], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = _read(spark, data_dir, "documents")
