@@ -17,14 +17,22 @@ from agora.sources.sinks import write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label every document with its language; those without a letter of any language go."""
+    """Label every document with its language; those without a letter of any language go.
+
+    If no document has a language to learn from, all stay as they are.
+    """
     model = languages.learn(docs)
+    if model is None:
+        return docs
     found = docs.withColumn("lang", languages.language_column(F.col("text"), model)["lang"])
     return found.where(F.col("lang") != languages.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Ids are taken to be unique: rows that repeat one stay or go together.
+    """
     groups = simhash.near_duplicates(docs)
     copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -38,9 +46,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of the words."""
-    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    copies = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies")))).alias("taken")
+    return docs.alias("docs").join(copies, F.col("docs.doc_id") == F.col("taken.doc_id")).select("docs.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
