@@ -193,7 +193,10 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
 
 
 def language_column(text: Column, model: Model | None) -> Column:
-    """``struct(lang, score)`` of each text; without a model every text is ``und``."""
+    """``struct(lang, score)`` of each text; without a model every text is ``und``.
+
+    A filter on the result does not score the texts a second time.
+    """
     shared = _broadcast(model)
 
     @F.arrow_udf("lang string, score double")
@@ -204,7 +207,7 @@ def language_column(text: Column, model: Model | None) -> Column:
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
         )
 
-    return labelled(text)
+    return labelled.asNondeterministic()(text)
 
 
 def spans_column(text: Column, model: Model) -> Column:
