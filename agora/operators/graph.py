@@ -14,11 +14,9 @@ squared degrees, which one high-degree user makes quadratic. Instead every set
 is stored once (a "carrier" keyed by its owner) and pairs refer to it:
 
 * a one-sided pair's count is the size of its one carrier, no element work;
-* a two-sided pair intersects its two carriers as arrays when both are small,
-  and otherwise walks the smaller carrier and probes the larger one by key,
-  so its work is min(|L_U|, |L_F|) once a large set is involved and the total
-  stays bounded by the graph's arboricity times its edge count, whatever the
-  degree skew;
+* a two-sided pair walks its smaller carrier and probes the larger one by key,
+  so its work is min(|L_U|, |L_F|) and the total stays bounded by the graph's
+  arboricity times its edge count, whatever the degree skew;
 * triangles are counted from edges oriented by (degree, id), so every node
   enumerates pairs of at most sqrt(2m) out-neighbours;
 * pairs of users sharing a friend (whose number is itself quadratic in a
@@ -34,18 +32,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.session import output_root
+from agora.operators.components import connected_components
+from agora.session import new_output_dir, output_root
+from agora.sources.sinks import write_table
 
 PAIR = ["friend1", "friend2"]
 
 
 # --- carriers ---------------------------------------------------------------------
 
-# Two-sided pairs whose carriers both hold at most this many ids are intersected
-# as arrays; a pair touching a larger carrier walks its smaller one instead.
-SMALL_CARRIER = 1024
-
-
 def owner_sets(adjacency: DataFrame) -> DataFrame:
     """One row per uid with the distinct sorted friend set of each of its lines.
 
@@ -61,40 +56,34 @@ def owner_sets(adjacency: DataFrame) -> DataFrame:
 
 
 def carriers(owners: DataFrame) -> DataFrame:
-    """The sets pairs carry: ``(owner, tag, members sorted array, n)``.
+    """The sets pairs carry: ``(owner, tag, members sorted array, n, friends)``.
 
-    A user with one distinct line carries one set for all its pairs (``tag`` '').
-    A user with several different lines carries, towards each friend F, the
-    intersection of its lines that list F (``tag`` F). Both come from one
-    projection of the owner rows, without a further shuffle; the per-friend
-    intersections cost the square of such a user's list length.
+    Towards a friend, a user carries the intersection of its lines that list that friend. Friends listed by the
+    same lines (their numbers make the ``tag``) share one stored set: a user with one line has one set, and
+    one with two different lines at most three. ``friends`` are those that the set is carried towards.
     """
     sets = F.col("sets")
-    union = F.array_distinct(F.flatten(sets))
-
-    def towards(f):
-        listing = F.filter(sets, lambda s: F.array_contains(s, f))
-        common = F.aggregate(F.slice(listing, 2, F.size(listing)), F.get(listing, 0), lambda acc, s: F.array_intersect(acc, s))
-        return F.struct(f.alias("tag"), common.alias("members"))
-
-    per_owner = F.when(
-        F.size(sets) == 1, F.array(F.struct(F.lit("").alias("tag"), F.get(sets, 0).alias("members")))
-    ).otherwise(F.transform(union, towards))
-    return (
-        owners.select(F.col("uid").alias("owner"), F.explode(per_owner).alias("c"))
-        .select("owner", "c.tag", "c.members")
-        .withColumn("n", F.size("members"))
+    single = owners.where(F.size(sets) == 1).select(
+        F.col("uid").alias("owner"), F.lit("0").alias("tag"), F.get(sets, 0).alias("members"), F.get(sets, 0).alias("friends")
     )
+    several = owners.where(F.size(sets) > 1)
+    listed = several.select("uid", F.posexplode("sets").alias("line", "listed"))
+    listed = listed.select("uid", "line", F.explode("listed").alias("friend"))
+    groups = (
+        listed.groupBy("uid", "friend").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .groupBy("uid", "lines").agg(F.collect_list("friend").alias("friends"))
+    )
+    lines = F.transform("lines", lambda i: F.get(sets, i))
+    common = F.aggregate(F.slice(lines, 2, F.size("lines")), F.get(lines, 0), F.array_intersect)
+    shared = several.join(groups, "uid").select(
+        F.col("uid").alias("owner"), F.array_join(F.col("lines").cast("array<string>"), ",").alias("tag"), common.alias("members"), "friends"
+    )
+    return single.unionByName(shared).withColumn("n", F.size("members"))
 
 
 def carried_edges(sets: DataFrame) -> DataFrame:
-    """Distinct listed edges with the carrier they bring: ``(owner, friend, tag, n)``.
-
-    ``sets`` are :func:`carriers`; a shared carrier ('' tag) lists all the
-    owner's friends, a per-friend carrier is named after its friend.
-    """
-    friends = F.when(F.col("tag") == "", F.col("members")).otherwise(F.array("tag"))
-    return sets.select("owner", F.explode(friends).alias("friend"), "tag", "n")
+    """Distinct listed edges with the carrier they bring: ``(owner, friend, tag, n)``."""
+    return sets.select("owner", F.explode("friends").alias("friend"), "tag", "n")
 
 
 def listed_edges(adjacency: DataFrame) -> DataFrame:
@@ -150,38 +139,23 @@ def _both() -> Column:
     return F.col("lo_n").isNotNull() & F.col("hi_n").isNotNull()
 
 
-def _small_intersections(sets: DataFrame, sides: DataFrame, limit: int) -> DataFrame:
-    """Two-sided pairs whose carriers are both small: ``(friend1, friend2, mutual)`` by array intersection."""
-    small = sides.where(_both() & (F.greatest("lo_n", "hi_n") <= limit)).select(*PAIR, "lo_tag", "hi_tag")
-    lo_sets = sets.select(F.col("owner").alias("friend1"), F.col("tag").alias("lo_tag"), F.col("members").alias("a"))
-    hi_sets = sets.select(F.col("owner").alias("friend2"), F.col("tag").alias("hi_tag"), F.col("members").alias("b"))
-    return (
-        small.join(lo_sets, ["friend1", "lo_tag"])
-        .join(hi_sets, ["friend2", "hi_tag"])
-        .select(*PAIR, F.array_intersect("a", "b").alias("mutual"))
-    )
-
-
-def _large_hits(sets: DataFrame, sides: DataFrame, limit: int) -> DataFrame:
-    """Two-sided pairs touching a large carrier: the ids in both, ``(friend1, friend2, x)``.
+def _common_members(sets: DataFrame, sides: DataFrame) -> DataFrame:
+    """The ids in both carriers of every two-sided pair: ``(friend1, friend2, x)``.
 
     Walks the smaller carrier (by size, friend1's on a tie) and probes the
     larger by ``(owner, tag, x)``, so the large set is never copied per pair.
     """
     members = sets.select("owner", "tag", F.explode("members").alias("x"))
-    large = sides.where(_both() & (F.greatest("lo_n", "hi_n") > limit))
     lo_small = F.col("lo_n") <= F.col("hi_n")
-    probe = large.select(
+    probe = sides.where(_both()).select(
         *PAIR,
         F.when(lo_small, F.col("friend1")).otherwise(F.col("friend2")).alias("s_owner"),
         F.when(lo_small, F.col("lo_tag")).otherwise(F.col("hi_tag")).alias("s_tag"),
         F.when(lo_small, F.col("friend2")).otherwise(F.col("friend1")).alias("b_owner"),
         F.when(lo_small, F.col("hi_tag")).otherwise(F.col("lo_tag")).alias("b_tag"),
     )
-    walked = probe.join(
-        members.select(F.col("owner").alias("s_owner"), F.col("tag").alias("s_tag"), "x"),
-        ["s_owner", "s_tag"],
-    )
+    small = sets.select(F.col("owner").alias("s_owner"), F.col("tag").alias("s_tag"), "members")
+    walked = probe.join(small, ["s_owner", "s_tag"]).select(*PAIR, "b_owner", "b_tag", F.explode("members").alias("x"))
     return walked.join(
         members.select(F.col("owner").alias("b_owner"), F.col("tag").alias("b_tag"), "x"),
         ["b_owner", "b_tag", "x"],
@@ -189,7 +163,7 @@ def _large_hits(sets: DataFrame, sides: DataFrame, limit: int) -> DataFrame:
     ).select(*PAIR, "x")
 
 
-def mutual_friend_counts(adjacency: DataFrame, keep_zero: bool = False, limit: int = SMALL_CARRIER) -> DataFrame:
+def mutual_friend_counts(adjacency: DataFrame, keep_zero: bool = False) -> DataFrame:
     """``(friend1, friend2, mutual_count int)`` for every pair under the mutual-friend rule.
 
     ``keep_zero`` keeps pairs whose mutual set is empty. The carriers are read
@@ -200,17 +174,14 @@ def mutual_friend_counts(adjacency: DataFrame, keep_zero: bool = False, limit: i
     sets = carriers(owner_sets(adjacency)).checkpoint()
     sides = _pair_sides(sets)
     one = sides.where(~_both()).select(*PAIR, F.coalesce("lo_n", "hi_n").cast("int").alias("mutual_count"))
-    small = _small_intersections(sets, sides, limit).select(*PAIR, F.size("mutual").alias("mutual_count"))
-    hits = _large_hits(sets, sides, limit).groupBy(*PAIR).agg(F.count("*").cast("int").alias("mutual_count"))
+    both = _common_members(sets, sides).groupBy(*PAIR).agg(F.count("*").cast("int").alias("mutual_count"))
     if keep_zero:
-        large = sides.where(_both() & (F.greatest("lo_n", "hi_n") > limit)).select(*PAIR)
-        large = large.join(hits, PAIR, "left").select(*PAIR, F.coalesce("mutual_count", F.lit(0)).alias("mutual_count"))
-        return one.unionByName(small).unionByName(large)
-    positive = F.col("mutual_count") > 0
-    return one.where(positive).unionByName(small.where(positive)).unionByName(hits)
+        both = sides.where(_both()).select(*PAIR).join(both, PAIR, "left")
+        return one.unionByName(both.select(*PAIR, F.coalesce("mutual_count", F.lit(0)).alias("mutual_count")))
+    return one.where(F.col("mutual_count") > 0).unionByName(both)
 
 
-def mutual_friend_lists(adjacency: DataFrame, limit: int = SMALL_CARRIER) -> DataFrame:
+def mutual_friend_lists(adjacency: DataFrame) -> DataFrame:
     """``(friend1, friend2, mutual array<string>)`` for every pair, empty sets included.
 
     One-sided pairs take their carrier's stored (sorted) set; two-sided pairs
@@ -229,12 +200,11 @@ def mutual_friend_lists(adjacency: DataFrame, limit: int = SMALL_CARRIER) -> Dat
         .join(sets.select("owner", "tag", "members"), ["owner", "tag"])
         .select(*PAIR, F.col("members").alias("mutual"))
     )
-    small = _small_intersections(sets, sides, limit)
-    hits = _large_hits(sets, sides, limit).groupBy(*PAIR).agg(F.sort_array(F.collect_list("x")).alias("mutual"))
-    large = sides.where(_both() & (F.greatest("lo_n", "hi_n") > limit)).select(*PAIR).join(hits, PAIR, "left").select(
+    hits = _common_members(sets, sides).groupBy(*PAIR).agg(F.sort_array(F.collect_list("x")).alias("mutual"))
+    both = sides.where(_both()).select(*PAIR).join(hits, PAIR, "left").select(
         *PAIR, F.coalesce("mutual", F.array().cast("array<string>")).alias("mutual")
     )
-    return one.unionByName(small).unionByName(large)
+    return one.unionByName(both)
 
 
 # --- graph structure ---------------------------------------------------------------
@@ -277,6 +247,21 @@ def user_friend_counts(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def friend_components(adjacency: DataFrame) -> DataFrame:
+    """``(uid, component, size)`` of every id that lists someone or is listed; component is its group's smallest id."""
+    edges = listed_edges(adjacency)
+    users = edges.select(F.explode(F.array("uid", "friend")).alias("uid")).distinct()
+    groups = connected_components(edges, "uid", "friend").withColumnRenamed("node", "uid")
+    found = write_table(
+        users.join(groups, "uid", "left").select("uid", F.coalesce("component", "uid").alias("component")),
+        new_output_dir(adjacency.sparkSession, "friend-components"),
+    )
+    sizes = write_table(
+        found.groupBy("component").agg(F.count("*").alias("size")), new_output_dir(adjacency.sparkSession, "component-sizes")
+    )
+    return found.join(sizes, "component").select("uid", "component", "size")
+
+
 def neighbours(adjacency: DataFrame) -> DataFrame:
     """Both directions of every undirected link: ``(uid, friend)``, no self-links."""
     pairs = linked_pairs(listed_edges(adjacency)).select(*PAIR)

@@ -11,31 +11,30 @@ SPLIT_HASH_RANGE = 1 << 30
 
 
 def hash_split(ratings: DataFrame, weights: tuple[float, float] = (6, 4), seed: int = 24) -> DataFrame:
-    """Adds ``side`` ('train' or 'test') from a seeded hash of each rating's fields.
+    """Adds ``side`` ('train' or 'test') from a seeded hash of who rated what and when.
 
     Unlike ``randomSplit`` the side of a row does not depend on partitioning or
     row order, so re-runs and recomputation after a lost executor agree, and no
-    extra pass or sort is needed.
+    extra pass or sort is needed. It does not depend on the rating's value either.
     """
     cut = float(weights[0]) / float(sum(weights))
-    h = F.pmod(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in ratings.columns]), F.lit(SPLIT_HASH_RANGE))
+    h = F.pmod(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in ratings.columns if c != "rating"]), F.lit(SPLIT_HASH_RANGE))
     return ratings.withColumn("side", F.when(h < F.lit(int(cut * SPLIT_HASH_RANGE)), "train").otherwise("test"))
 
 
 def fit_recommender(
-    train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.06, seed: int = 24, blocks: int | None = None
+    train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.06, seed: int = 24, blocks: int = 10
 ) -> ALSModel:
     """Explicit-feedback ALS on ``(user_id, movie_id, rating)``.
 
-    ``blocks`` sets the user and item block counts (default: the cluster's
-    default parallelism, at least 10), which is how ALS spreads its factor
-    updates over executors.
+    ``blocks`` is how many user blocks and item blocks ALS spreads its factor updates over. The fitted
+    model depends on it, so it does not follow the cluster's size: raise it for large inputs, and keep it to
+    reproduce a model.
     """
-    n = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
         userCol="user_id", itemCol="movie_id", ratingCol="rating",
-        coldStartStrategy="drop", numUserBlocks=n, numItemBlocks=n,
+        coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks,
     )
     return als.fit(train.select(*KEY, "rating"))
 

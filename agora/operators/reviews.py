@@ -11,10 +11,16 @@ instead of materialising the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.session import new_output_dir
+from agora.sources.sinks import write_table
+
 LISTING = ["bid", "full_address", "categories"]
+REVIEW = ["review_id", "user_id", "bid", "stars_text"]
 OUT_LISTING = ["business_id", "full_address", "categories"]
 
 
@@ -88,6 +94,14 @@ def rating_stats(reviews: DataFrame, business: DataFrame) -> DataFrame:
     )
 
 
+def frequent_bids(reviews: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """``(bid, approx_reviews)`` of the bids that hold at least ``share`` of the reviews, by a frequent-items sketch."""
+    k = min(tracked, math.ceil(2 / share))
+    found = reviews.agg(F.expr(f"approx_top_k(bid, {k}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= 0.75 * share * F.col("n"))
+    return found.select(F.col("t.item").alias("bid"), F.col("t.count").alias("approx_reviews")).orderBy(F.desc("approx_reviews"), "bid")
+
+
 def user_mean_rating(reviews: DataFrame) -> DataFrame:
     """``(user_id, n_reviews, mean_stars)`` over a user's review records."""
     return reviews.groupBy("user_id").agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("mean_stars"))
@@ -102,10 +116,31 @@ def city_businesses(business: DataFrame, city: str) -> DataFrame:
     return in_city(business, city).select(*LISTING).distinct()
 
 
+def _stored(per_bid: DataFrame, name: str) -> DataFrame:
+    """A small table with a row per business, written before it is joined to the reviews.
+
+    The planner then knows its size, and either broadcasts it or splits the business that holds many of the reviews.
+    """
+    return write_table(per_bid, new_output_dir(per_bid.sparkSession, name))
+
+
+def _distinct(reviews: DataFrame) -> DataFrame:
+    """Each review record once. They are dealt by review first, which leaves a join below free to split a business."""
+    return reviews.repartition("review_id").dropDuplicates(REVIEW)
+
+
 def city_review_ratings(business: DataFrame, reviews: DataFrame, city: str) -> DataFrame:
-    """Reviews of bids that have a listing in ``city`` (semi-join: one row per review)."""
-    bids = in_city(business, city).select("bid").distinct()
-    return reviews.join(bids, "bid", "left_semi").select("review_id", "user_id", "bid", "stars")
+    """The distinct reviews of bids that have a listing in ``city``; only these are shuffled to find repeats."""
+    bids = _stored(in_city(business, city).select("bid").distinct(), "city-businesses")
+    return _distinct(reviews.join(bids, "bid", "left_semi")).select("review_id", "user_id", "bid", "stars")
+
+
+def city_listings(business: DataFrame, city: str, dedupe: bool) -> DataFrame:
+    """``(bid, w)``: how many listings each business has in ``city``, identical ones once with ``dedupe``; stored."""
+    listings = in_city(business, city)
+    if dedupe:
+        listings = listings.select(*LISTING).distinct()
+    return _stored(listings.groupBy("bid").agg(F.count("*").alias("w")), "city-listings")
 
 
 def city_user_ratings(business: DataFrame, reviews: DataFrame, city: str, dedupe: bool = True) -> DataFrame:
@@ -117,13 +152,9 @@ def city_user_ratings(business: DataFrame, reviews: DataFrame, city: str, dedupe
     reviews, which then weigh their stars by it. Repeated reviews are removed
     after that join, so only reviews of city businesses are shuffled for it.
     """
-    listings = in_city(business, city)
+    weighted = reviews.join(city_listings(business, city, dedupe), "bid")
     if dedupe:
-        listings = listings.select(*LISTING).distinct()
-    per_bid = listings.groupBy("bid").agg(F.count("*").alias("w"))
-    weighted = reviews.join(per_bid, "bid")
-    if dedupe:
-        weighted = weighted.dropDuplicates(["review_id", "user_id", "bid", "stars_text"])
+        weighted = _distinct(weighted)
     return (
         weighted.groupBy("user_id")
         .agg((F.sum(F.col("stars") * F.col("w")) / F.sum("w")).alias("avg_rating"))
@@ -164,12 +195,9 @@ def reviewer_bias(reviews: DataFrame) -> DataFrame:
     """``(user_id, n_reviews, mean_stars, mean_business_stars, bias)`` per reviewer.
 
     ``bias`` is the reviewer's mean of (stars − the reviewed business's mean
-    stars): negative for harsh reviewers, positive for generous ones. Business
-    means are one aggregated row per bid joined back onto the reviews, so a
-    heavily reviewed business is a single build row (split across tasks by
-    adaptive skew handling when the join is not broadcast).
+    stars): negative for harsh reviewers, positive for generous ones.
     """
-    means = reviews.groupBy("bid").agg(F.avg("stars").alias("business_mean"))
+    means = _stored(reviews.groupBy("bid").agg(F.avg("stars").alias("business_mean")), "business-means")
     return (
         reviews.join(means, "bid")
         .groupBy("user_id")
@@ -180,3 +208,18 @@ def reviewer_bias(reviews: DataFrame) -> DataFrame:
             F.avg(F.col("stars") - F.col("business_mean")).alias("bias"),
         )
     )
+
+
+def top_reviewed_by_city(locations: DataFrame, business: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-reviewed listed businesses of every city, one row per distinct listing.
+
+    ``(city, city_rank, business_id, full_address, categories, review_count)``; ``locations`` is ``(bid, city)``.
+    Cities compare without case and surrounding spaces. Reviews are counted per business before anything is joined.
+    """
+    places = locations.select("bid", F.lower(F.trim("city")).alias("city")).where("city <> ''").distinct()
+    counts = reviews.select("bid", "review_id").distinct().groupBy("bid").agg(F.count("*").alias("review_count"))
+    listings = business.select(*LISTING).distinct()
+    ranked = places.join(counts, "bid").join(listings.select("bid").distinct(), "bid", "left_semi")
+    order = Window.partitionBy("city").orderBy(F.desc("review_count"), "bid")
+    best = ranked.withColumn("city_rank", F.row_number().over(order)).where(F.col("city_rank") <= k)
+    return _as_output(best.join(listings, "bid")).select("city", "city_rank", *OUT_LISTING, "review_count")

@@ -97,6 +97,15 @@ def friend_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return graph.friend_recommendations(_adjacency(spark, data_dir), k)
 
 
+def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(uid, component, size)``: the smallest id that any chain of friendships reaches from each user.
+
+    Reads the lists of both ``adjacency`` and ``circles``.
+    """
+    both = src.load(spark, data_dir, "adjacency").unionByName(src.load(spark, data_dir, "circles"))
+    return graph.friend_components(src.adjacency(both))
+
+
 def friends_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph ids with no profile line, and how many others list them."""
     every_line = src.adjacency_lines(src.load(spark, data_dir, "adjacency"))
@@ -118,10 +127,11 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
 def attach_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Join every profile of friend1 and of friend2 onto a small set of pairs.
 
-    ``pairs`` is broadcast (it is a top-k, so its size is bounded by k); the
-    second join is left to adaptive execution, which broadcasts it after
-    measuring the first join's output.
+    ``pairs`` is a top-k, so it and its ids are broadcast: the profiles are first cut down to those ids, and no
+    other profile is shuffled.
     """
+    ids = pairs.select(F.explode(F.array("friend1", "friend2")).alias("uid"))
+    profiles = profiles.join(F.broadcast(ids), "uid", "left_semi")
     first = profiles.select(F.col("uid").alias("friend1"), *PROFILE)
     second = profiles.select(F.col("uid").alias("friend2"), *[F.col(c).alias(c + "2") for c in PROFILE])
     joined = F.broadcast(pairs).join(first, "friend1").join(second, "friend2")
@@ -155,6 +165,9 @@ WITH top_pairs AS (
   FROM friend_pair_counts
   ORDER BY mutual_count DESC, friend1, friend2
   LIMIT {k}
+), wanted AS (
+  SELECT /*+ BROADCAST(ids) */ profiles.*
+  FROM profiles LEFT SEMI JOIN (SELECT explode(array(friend1, friend2)) AS uid FROM top_pairs) ids ON profiles.uid = ids.uid
 )
 SELECT /*+ BROADCAST(t) */
   t.friend1, t.friend2, t.mutual_count,
@@ -162,8 +175,8 @@ SELECT /*+ BROADCAST(t) */
   b.fname AS fname2, b.lname AS lname2, b.addr AS addr2, b.city AS city2, b.state AS state2,
   b.zip AS zip2, b.country AS country2, b.uname AS uname2, b.dob AS dob2
 FROM top_pairs t
-JOIN profiles a ON a.uid = t.friend1
-JOIN profiles b ON b.uid = t.friend2
+JOIN wanted a ON a.uid = t.friend1
+JOIN wanted b ON b.uid = t.friend2
 """
 
 

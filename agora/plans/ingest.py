@@ -16,6 +16,7 @@ from agora.session import new_output_dir
 from agora.sources import lines as src
 from agora.sources.sinks import write_table
 
+LOCATION = "bid string, street string, city string, postal_code string, latitude double, longitude double"
 LINE_TABLES = ["adjacency", "users", "business", "reviews", "ratings", "item_vectors", "movies"]
 
 
@@ -30,6 +31,15 @@ def _read_job(spark: SparkSession, data_dir: str, name: str, out_dir: str | None
     return write_table(parsed, f"{out}/{name}")
 
 
+def read_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where businesses are, with ``exact_width`` false for lines that have further fields; malformed lines are set aside."""
+    out = out_dir or new_output_dir(spark, "read_locations")
+    checked = src.check_delimited(src.load(spark, data_dir, "locations"), "|", LOCATION, exact=False)
+    write_table(src.quarantined(checked), f"{out}/quarantine")
+    names = src.StructType.fromDDL(LOCATION).names
+    return write_table(src.well_formed(checked, *names, "exact_width"), f"{out}/locations")
+
+
 def read_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Friend lists as (uid, friends); lines without exactly one TAB are quarantined."""
     return _read_job(spark, data_dir, "adjacency", out_dir)

@@ -7,6 +7,8 @@ re-reads stored rows instead of re-parsing the raw lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +86,21 @@ def recommender_mse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table
 
 
+def tune_recommender(
+    spark: SparkSession, data_dir: str, ranks: Sequence[int] = (5, 10, 20), regs: Sequence[float] = (0.02, 0.06, 0.2), seed: int = SEED
+) -> DataFrame:
+    """``(factors, regularisation, mse, best)``: the held-out error of every setting, the lowest marked."""
+    split = _split(spark, data_dir, new_output_dir(spark, "tune_recommender"), seed)
+    train = split.where(F.col("side") == "train")
+    errors = {
+        (rank, reg): ops.held_out_error(ops.fit_recommender(train, rank=rank, reg=reg, seed=seed), split).first().mse
+        for rank in sorted(ranks) for reg in sorted(regs)
+    }
+    best = min(errors, key=lambda setting: (errors[setting] is None, errors[setting] or 0.0, setting))
+    rows = [(rank, float(reg), mse, (rank, reg) == best) for (rank, reg), mse in errors.items()]
+    return spark.createDataFrame(rows, "factors int, regularisation double, mse double, best boolean")
+
+
 def latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """The current rating per (user, movie), merged batch by batch into a keyed table.
 

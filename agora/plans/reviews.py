@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import heavy_hitters, store
+from agora.operators import store
 from agora.operators import reviews as ops
 from agora.session import new_output_dir
 from agora.sources import lines as src
@@ -98,15 +98,14 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def approx_top_reviewed_businesses(
-    spark: SparkSession, data_dir: str, share: float = 0.01, capacity: int = 4000
+    spark: SparkSession, data_dir: str, share: float = 0.01, tracked: int = 10_000
 ) -> DataFrame:
     """Bids holding at least ``share`` of all review records, with approximate counts.
 
-    One pass with a bounded summary per task; estimates are within
-    N / (capacity + 1) of the truth.
+    One pass with a sketch of at most ``tracked`` bids per task; estimates are within about 2.6 / ``tracked`` of all
+    records. Bids below half the share never appear.
     """
-    found = heavy_hitters.frequent_items(_reviews(spark, data_dir, numeric_stars=False), "bid", share, capacity)
-    return found.select(F.col("item").alias("bid"), F.col("approx_count").alias("approx_reviews"))
+    return ops.frequent_bids(_reviews(spark, data_dir, numeric_stars=False), share, tracked)
 
 
 def business_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def city_businesses(spark: SparkSession, data_dir: str, city: str = CITY) -> Dat
 
 def city_review_ratings(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """Every distinct review of a business located in ``city``: review_id, user_id, bid, stars."""
-    return ops.city_review_ratings(_business(spark, data_dir), _distinct_reviews(spark, data_dir), city)
+    return ops.city_review_ratings(_business(spark, data_dir), _reviews(spark, data_dir), city)
 
 
 def reviews_unknown_business(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,11 +163,8 @@ def city_user_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Mean stars per user over every (city listing, review) pair, as SQL over the named views.
 CITY_USER_RATINGS_SQL = """
-WITH city AS (
-  SELECT bid, count(*) AS w FROM business_records WHERE contains(full_address, :city) GROUP BY bid
-)
 SELECT r.user_id, sum(r.stars * c.w) / sum(c.w) AS avg_rating
-FROM review_records r JOIN city c ON r.bid = c.bid
+FROM review_records r JOIN city_listings c ON r.bid = c.bid
 GROUP BY r.user_id
 ORDER BY avg_rating DESC, user_id
 """
@@ -179,19 +175,27 @@ def city_user_ratings_sql(
 ) -> DataFrame:
     """Each user's mean stars over all (city listing, review) pairs, repeats counted, highest first.
 
-    Registers ``business_records`` and ``review_records`` as views and writes
+    Registers ``city_listings`` (listings per business of the city) and ``review_records`` as views and writes
     report lines ``user_id<TAB>avg``.
     """
     out = out_dir or new_output_dir(spark, "city_user_ratings_sql")
-    _business(spark, data_dir, exact=False).createOrReplaceTempView("business_records")
+    ops.city_listings(_business(spark, data_dir, exact=False), city, dedupe=False).createOrReplaceTempView("city_listings")
     _reviews(spark, data_dir, exact=False).createOrReplaceTempView("review_records")
-    res = spark.sql(CITY_USER_RATINGS_SQL, args={"city": city})
+    res = spark.sql(CITY_USER_RATINGS_SQL)
     table = write_table(res, f"{out}/table")
     ordered = table.orderBy(F.desc("avg_rating"), "user_id")
     write_report(ordered, F.concat(text("user_id"), F.lit("\t"), text("avg_rating")), f"{out}/report")
     return ordered
 
 
+def top_reviewed_businesses_by_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most-reviewed businesses of every city that the locations table names, with their listings."""
+    parts = src.fields("|")
+    places = src.load(spark, data_dir, "locations").select(F.get(parts, 0).alias("bid"), F.get(parts, 2).alias("city"))
+    reviews = _reviews(spark, data_dir, numeric_stars=False)
+    return ops.top_reviewed_by_city(places, _business(spark, data_dir), reviews, k)
+
+
 def review_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Load review lines into a table keyed by review_id, merging batches as upserts.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 # A decimal number as written in the files: optional sign, digits, optional fraction.
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -39,21 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_lines(spark, table_path(data_dir, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    A small table stored as a single row group scans as one partition, which
-    would run all per-row parsing in one task. Only then are its rows dealt
-    round-robin to as many partitions as there are cores; a large input
-    already has more scan splits than that and is left alone.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return read_lines(spark, table_path(data_dir, name))
 
 
 def fields(sep: str, col: str = "line") -> Column:
@@ -95,16 +82,10 @@ def quarantined(df: DataFrame) -> DataFrame:
 def strict(df: DataFrame, *cols: str) -> DataFrame:
     """The parsed columns of a checked table, failing the job on the first malformed line.
 
-    The check is an expression evaluated while the rows stream through
-    (``raise_error`` guarding the first parsed column), so it costs no extra
-    pass over the input; it fires wherever that column is read.
+    Whether a line gives a row depends on the check, so it fires whichever columns are read, also by a mere count.
     """
-    first, *rest = cols
-    guarded = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("line"))),
-    ).otherwise(F.col(first))
-    return df.select(guarded.alias(first), *rest)
+    message = F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("line"))
+    return _keep(df, F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(True), cols)
 
 
 def parse(df: DataFrame, cols: list[str], on_malformed: str = "drop") -> DataFrame:
@@ -123,12 +104,46 @@ def parse(df: DataFrame, cols: list[str], on_malformed: str = "drop") -> DataFra
     raise ValueError(f"on_malformed must be 'drop', 'fail' or 'keep', not {on_malformed!r}")
 
 
-def read_delimited(spark: SparkSession, path: str, table: str, on_malformed: str = "drop") -> DataFrame:
-    """Read one raw line table at ``path`` with the rule of ``table`` (see ``CHECKS``)."""
+def read_table(spark: SparkSession, path: str, table: str, on_malformed: str = "drop") -> DataFrame:
+    """Read the raw line table at ``path`` with the built-in rule of ``table`` (see ``CHECKS``)."""
     check, cols = CHECKS[table]
     return parse(check(read_lines(spark, path)), cols, on_malformed)
 
 
+def check_delimited(lines: DataFrame, sep: str, schema: StructType | str, exact: bool = True) -> DataFrame:
+    """Adds the fields of ``schema``, ``exact_width`` and ``reason``; ``sep`` is taken literally.
+
+    A line needs as many fields as the schema, or with ``exact=False`` at least as many. Text stays as written;
+    a field for a number column must be a plain decimal or whole number that fits its type.
+    """
+    fields_ = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    n, width = F.col("_n"), len(fields_)
+    values, reason = [], F.when(n != width if exact else n < width, F.format_string(f"expected {width} fields, found %d", n))
+    for i, field in enumerate(fields_):
+        kind = field.dataType
+        value = _piece(i)
+        if isinstance(kind, NumericType):
+            value = F.when(value.rlike(INTEGER if isinstance(kind, IntegralType) else DECIMAL), value.try_cast(kind))
+            reason = reason.when(value.isNull(), F.lit(f"{field.name} is not a number"))
+        elif not isinstance(kind, StringType):
+            raise ValueError(f"{field.name}: only text and number columns can be read, not {kind.simpleString()}")
+        values.append(value)
+    checked = _split_once(lines, sep).withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
+    return checked.select(
+        "line", *[F.when(ok, v).alias(f.name) for v, f in zip(values, fields_)],
+        F.when(ok, n == width).alias("exact_width"), F.col("_reason").alias("reason"),
+    )
+
+
+def read_delimited(
+    spark: SparkSession, path: str, sep: str, schema: StructType | str, exact: bool = True, on_malformed: str = "drop"
+) -> DataFrame:
+    """Read delimited text lines at ``path`` into the caller's schema (see :func:`check_delimited`)."""
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    return parse(check_delimited(read_lines(spark, path), sep, schema, exact), names, on_malformed)
+
+
 def _split_once(lines: DataFrame, sep: str) -> DataFrame:
     """``lines`` with its pieces ``_f`` and their count ``_n`` computed once per line.
 

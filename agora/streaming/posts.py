@@ -6,9 +6,8 @@ checkpoint beside its sink, so a stopped query restarts where it left off:
 * ``start_post_sentiment_stream`` labels located posts naming tracked
   keywords; stateless, appended to a Parquet file sink (exactly once through
   the sink's commit log), one micro-batch every two seconds by default.
-* ``start_post_archive`` appends each post once: repeats are dropped with
-  ``dropDuplicatesWithinWatermark`` on ``post_id``, whose state is bounded by
-  the allowed lateness instead of growing with every id ever seen.
+* ``start_post_archive`` appends each post once: every micro-batch leaves out the
+  posts that the archive already has, so no state is kept and no late post is lost.
 * ``start_keyword_hourly_counts`` counts distinct posts per keyword and UTC
   hour, accepting rows up to the allowed lateness, and emits updated counts
   per micro-batch into a batch-keyed change table (idempotent on replay).
@@ -23,16 +22,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from agora.functions.posts import TRACKED_KEYWORDS, matched_keywords
 from agora.operators import posts as ops
 from agora.session import new_output_dir
 from agora.sources.lines import table_path
-from agora.sources.posts import read_post_stream
+from agora.sources.posts import POST_COLUMNS, POSTS_SCHEMA, read_post_stream
 
 # Rows may arrive up to seven hours behind later rows; one more hour of margin.
 ALLOWED_LATENESS = "8 hours"
 TRIGGER_INTERVAL = "2 seconds"
+ARCHIVE_INTERVAL = "1 minute"
 
 
 def _trigger(writer, interval: str | None, available_now: bool):
@@ -66,23 +67,39 @@ def start_post_archive(
     spark: SparkSession,
     source: str,
     out: str,
-    lateness: str = ALLOWED_LATENESS,
-    interval: str | None = TRIGGER_INTERVAL,
+    interval: str | None = ARCHIVE_INTERVAL,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append every post once to the archive table ``out/archive``."""
+    """Append every post once to the archive under ``out/archive``, however late it arrives.
+
+    Copies of a post share their time, so a batch is compared only with the archive's days that it has posts of.
+    A batch that is replayed after a failure replaces its own folder. Read the archive with :func:`read_archive`.
+    """
     posts = read_post_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    unique = posts.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["post_id"])
-    writer = (
-        unique.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{out}/archive")
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
+    archive = f"{out}/archive"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["post_id"]).withColumn("day", F.to_date("ts"))
+        if batch_id:
+            days = [row.day for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+            known = _archived(batch.sparkSession, archive).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            new = new.join(known.select("post_id"), "post_id", "left_anti").select(*new.columns)
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{archive}/batch={batch_id}")
+
+    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
     return _trigger(writer, interval, available_now).start()
 
 
+def _archived(spark: SparkSession, archive: str) -> DataFrame:
+    return spark.read.schema(StructType([*POSTS_SCHEMA, StructField("batch", LongType()), StructField("day", DateType())])).parquet(archive)
+
+
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    """The posts that an archive stream has written under ``out``."""
+    return _archived(spark, f"{out}/archive").select(*POST_COLUMNS)
+
+
 def start_keyword_hourly_counts(
     spark: SparkSession,
     source: str,
@@ -148,7 +165,7 @@ def post_stream_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the archive stream over the posts table and return the archive's contents."""
     out = out_dir or new_output_dir(spark, "post_stream_archive")
     _run(start_post_archive(spark, table_path(data_dir, "posts"), out, available_now=True))
-    return spark.read.parquet(f"{out}/archive")
+    return read_archive(spark, out)
 
 
 def keyword_hourly_counts(

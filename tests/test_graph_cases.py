@@ -100,17 +100,20 @@ def test_blocked_pairs_equal_unblocked(spark):
     assert small == big
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_walk_and_array_intersections_agree(spark, folder):
-    adj = src.adjacency(src.load(spark, data_dir(folder), "adjacency"))
-    for keep_zero in (True, False):
-        walked = sorted(rows_of(graph.mutual_friend_counts(adj, keep_zero=keep_zero, limit=0)))
-        arrays = sorted(rows_of(graph.mutual_friend_counts(adj, keep_zero=keep_zero, limit=1 << 30)))
-        mixed = sorted(rows_of(graph.mutual_friend_counts(adj, keep_zero=keep_zero, limit=8)))
-        assert walked == arrays == mixed
-    lists_walked = sorted(rows_of(graph.mutual_friend_lists(adj, limit=0)))
-    lists_arrays = sorted(rows_of(graph.mutual_friend_lists(adj, limit=1 << 30)))
-    assert lists_walked == lists_arrays
+def test_user_with_two_long_lines(spark):
+    """Made-up celebrity: one line lists 0..19999, another 10000..29999; half of its friends list it back."""
+    ids = [str(i) for i in range(30_000)]
+    lines = ["star\t" + ",".join(ids[:20_000]), "star\t" + ",".join(ids[10_000:])] + [f"{i}\tstar,{i + 1}" for i in range(0, 30_000, 2)]
+    got = {(a, b): c for a, b, c in rows_of(graph.mutual_friend_counts(_adj(spark, lines), keep_zero=True))}
+    # The star carries its first line towards "0", both lines' common ids towards "10001" and its second towards "29999".
+    assert got["1", "star"] == 20_000 and got["10001", "star"] == 10_000 and got["29999", "star"] == 20_000
+    assert got["0", "star"] == 1 and got["12000", "star"] == 1 and got["9998", "star"] == 1
+
+
+def test_components_by_hand(spark):
+    lines = ["5\t10", "3\t10,3", "7\t7", "8\t", "x\ty", "y\tz"]
+    got = sorted(rows_of(graph.friend_components(_adj(spark, lines))))
+    assert got == [("10", "10", 3), ("3", "10", 3), ("5", "10", 3), ("7", "7", 1), ("x", "x", 3), ("y", "x", 3), ("z", "x", 3)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

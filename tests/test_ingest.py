@@ -7,6 +7,7 @@ import os
 import pytest
 
 from agora.plans import ingest
+from agora.sources import lines as src
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, line_tables, rows_of
 
 CASES = [
@@ -54,15 +55,39 @@ def test_malformed_policies(spark):
     from pyspark.errors import PySparkException
     from pyspark.sql.utils import CapturedException
 
-    from agora.sources import lines as src
-
     d = line_tables({"business": ["b1::1 Oak St::List(Food)", "b4::4 Fir St"]})
     path = os.path.join(d, "business.parquet")
-    assert [r.bid for r in src.read_delimited(spark, path, "business", "drop").collect()] == ["b1"]
-    kept = src.read_delimited(spark, path, "business", "keep").collect()
+    assert [r.bid for r in src.read_table(spark, path, "business", "drop").collect()] == ["b1"]
+    kept = src.read_table(spark, path, "business", "keep").collect()
     assert {(r.bid, r.reason) for r in kept} == {(None, "expected 3 fields, found 2"), ("b1", None)}
     with pytest.raises((PySparkException, CapturedException, Exception)) as err:
-        src.read_delimited(spark, path, "business", "fail").collect()
+        src.read_table(spark, path, "business", "fail").collect()
     assert "malformed line" in str(err.value)
     with pytest.raises(ValueError):
-        src.read_delimited(spark, path, "business", "ignore")
+        src.read_table(spark, path, "business", "ignore")
+
+
+def test_any_schema_separator_and_width(spark):
+    path = os.path.join(line_tables({"places": ["a|1|2.5", "b|x|1", "c||1", "d|4", "e|5|6|more", "|7|8"]}), "places.parquet")
+    schema = "name string, n int, x double"
+    rows = lambda **how: rows_of(src.read_delimited(spark, path, "|", schema, **how))
+    assert rows() == [("a", 1, 2.5), ("", 7, 8.0)]
+    assert rows(exact=False) == [("a", 1, 2.5), ("e", 5, 6.0), ("", 7, 8.0)]
+    assert [r[-1] for r in rows(on_malformed="keep")] == [
+        None, "n is not a number", "n is not a number", "expected 3 fields, found 2", "expected 3 fields, found 4", None
+    ]
+
+
+def test_fail_policy_fires_whatever_is_read(spark):
+    path = os.path.join(line_tables({"places": ["a|1", "b"]}), "places.parquet")
+    df = src.read_delimited(spark, path, "|", "name string, n int", on_malformed="fail")
+    for read in (df.count, df.select("n").collect, df.collect):
+        with pytest.raises(Exception, match="malformed line"):
+            read()
+
+
+def test_locations_by_hand(spark):
+    lines = ["b1|1 A St| Ames |501|1.5|-2", "b2|x|y|1|n/a|2", "b3|x|y|1|1|2|more", "b4|x|y|1"]
+    assert sorted(rows_of(ingest.read_locations(spark, line_tables({"locations": lines})))) == [
+        ("b1", "1 A St", " Ames ", "501", 1.5, -2.0, True), ("b3", "x", "y", "1", 1.0, 2.0, False)
+    ]

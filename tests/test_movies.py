@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from agora.operators import ratings as ops
 from agora.plans import movies
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, rows_of
 
@@ -101,3 +102,15 @@ def test_movie_clusters_report(spark):
     for r in rows:
         per.setdefault(r.cluster, []).append(r.movie_id)
     assert all(len(v) <= 5 and v == sorted(v) for v in per.values())
+
+
+def test_split_ignores_the_rating(spark):
+    ratings = movies._ratings(spark, data_dir("sf0.01"))
+    other = ratings.withColumn("rating", 6 - ratings.rating)
+    sides = [sorted(rows_of(ops.hash_split(r).drop("rating"))) for r in (ratings, other)]
+    assert sides[0] == sides[1]
+
+
+def test_tuning_marks_the_lowest_error(spark):
+    rows = movies.tune_recommender(spark, data_dir("sf0.01"), ranks=(5, 10), regs=(0.06, 0.2)).collect()
+    assert len(rows) == 4 and [r.mse for r in rows if r.best] == [min(r.mse for r in rows)]

@@ -6,6 +6,7 @@ import pytest
 
 from agora.functions.posts import TRACKED_KEYWORDS
 from agora.operators import graph, posts, ratings, reviews
+from agora.plans.friends import attach_profiles, top_pairs
 from agora.sources import lines as src
 from agora.sources.posts import read_posts
 from tests.conftest import data_dir
@@ -66,8 +67,6 @@ def test_post_scans_prune_columns(frames):
 
 
 def test_top_k_side_is_broadcast(spark):
-    from agora.plans.friends import attach_profiles, top_pairs
-
     d = data_dir("sf0.001")
     counts = graph.mutual_friend_counts(src.adjacency(src.load(spark, d, "adjacency")))
     plan = _plan(attach_profiles(top_pairs(counts), src.users(src.load(spark, d, "users"))))
@@ -79,3 +78,16 @@ def test_per_group_limits_run_before_the_shuffle(spark):
     adj = src.adjacency(src.load(spark, d, "adjacency"))
     plan = _plan(graph.friend_recommendations(adj))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_only_wanted_profiles_are_shuffled(spark):
+    """Without broadcasts by size, every profile that reaches a join has passed the cut to the top pairs' ids."""
+    d = data_dir("sf0.001")
+    counts = graph.mutual_friend_counts(src.adjacency(src.load(spark, d, "adjacency")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(attach_profiles(top_pairs(counts), src.users(src.load(spark, d, "users"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("LeftSemi, BuildRight") >= 2

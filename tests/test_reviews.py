@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from agora.operators import reviews as ops
 from agora.plans import reviews
+from agora.sources import lines as src
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, line_tables, rows_of
 
 CASES = [
@@ -84,18 +86,56 @@ def test_approx_distinct_reviewers_within_bounds(spark):
     assert close >= 0.95 * len(exact)
 
 
+def _check_frequent(exact: dict, got: list[tuple]) -> None:
+    n = sum(exact.values())
+    found = dict(got)
+    assert {b for b, c in exact.items() if c >= 0.01 * n} <= set(found)
+    assert all(exact[b] >= 0.005 * n and abs(c - exact[b]) <= 0.001 * n for b, c in found.items())
+    assert [c for _, c in got] == sorted((c for _, c in got), reverse=True)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_heavy_hitters_bounds(spark, folder):
+def test_frequent_businesses(spark, folder):
     d = data_dir(folder)
     exact = dict(duck_rows(duck(d), reviews._CTES + " SELECT bid, count(*) FROM rev_any GROUP BY bid"))
-    n = sum(exact.values())
-    got = rows_of(reviews.approx_top_reviewed_businesses(spark, d, share=0.01, capacity=200))
-    found = {b: c for b, c in got}
-    for b, c in exact.items():
-        if c >= 0.01 * n:
-            assert b in found
-        if c < 0.005 * n:
-            assert b not in found
-    for b, c in found.items():
-        assert abs(c - exact[b]) <= n / 201 + 1e-9
-    assert [c for _, c in got] == sorted((c for _, c in got), reverse=True)
+    _check_frequent(exact, rows_of(reviews.approx_top_reviewed_businesses(spark, d)))
+
+
+def test_frequent_businesses_among_more_ids_than_are_tracked(spark):
+    rows = spark.range(200_000).selectExpr("CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 50 = 1 THEN 'warm' ELSE string(id % 60000) END AS bid")
+    exact = {r.bid: r["count"] for r in rows.groupBy("bid").count().collect()}
+    _check_frequent(exact, rows_of(ops.frequent_bids(rows)))
+
+
+def test_hot_business_is_split_when_nothing_is_broadcast(spark):
+    d = data_dir("sf0.1")
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "1m",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    business = reviews._business(spark, d)
+    found = src.reviews(src.load(spark, d, "reviews").repartition(16))
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        # Every address contains the empty text, so the hot business takes part.
+        for result in (ops.city_user_ratings(business, found, ""), ops.city_review_ratings(business, found, ""), ops.reviewer_bias(found)):
+            result.collect()
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_top_reviewed_by_city_by_hand(spark):
+    lines = {
+        "locations": ["b1|1 A St| Ames |1|0|0", "b2|2 B St|AMES|1|0|0", "b3|3 C St||1|0|0", "b2|x|Bonn|1|0|0|more", "b9|x|Ames|1|0|0"],
+        "business": ["b1::1 A St::List()", "b1::9 Z St::List()", "b1::1 A St::List()", "b2::2 B St::List()", "b3::3 C St::List()"],
+        "reviews": ["r1::u::b1::5", "r1::u::b1::5", "r2::u::b2::4", "r3::u::b2::x", "r4::u::b9::1", "r5::u::b3::1"],
+    }
+    assert sorted(rows_of(reviews.top_reviewed_businesses_by_city(spark, line_tables(lines)))) == [
+        ("ames", 1, "b2", "2 B St", "List()", 2), ("ames", 2, "b1", "1 A St", "List()", 1),
+        ("ames", 2, "b1", "9 Z St", "List()", 1), ("bonn", 1, "b2", "2 B St", "List()", 2),
+    ]

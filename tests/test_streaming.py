@@ -63,7 +63,7 @@ def test_restart_neither_loses_nor_repeats(spark, job):
         q.awaitTermination()
         assert q.exception() is None
     if job == "archive":
-        got = rows_of(spark.read.parquet(os.path.join(out, "archive")))
+        got = rows_of(streams.read_archive(spark, out))
         want = duck_rows(duck(d), streams.POST_STREAM_ARCHIVE_DUCKDB)
     elif job == "counts":
         got = rows_of(streams.hourly_counts(spark, out))
@@ -89,3 +89,17 @@ def test_sentiment_stream_on_its_two_second_trigger(spark):
     assert q.lastProgress is not None
     got = rows_of(spark.read.parquet(os.path.join(out, "posts")))
     assert_same_rows(got, duck_rows(duck(d), streams.POST_SENTIMENT_STREAM_DUCKDB))
+
+
+def test_archive_keeps_posts_that_arrive_newest_first(spark):
+    """Six batches in reverse order of time, each also repeating some posts of the one before, with a restart."""
+    posts = pq.read_table(os.path.join(data_dir("sf0.01"), "posts.parquet")).sort_by([("ts", "descending")])
+    source = tempfile.mkdtemp(prefix="agora-source-")
+    out = os.path.join(tempfile.mkdtemp(prefix="agora-stream-"), "job")
+    step = posts.num_rows // 6 + 1
+    for i in range(6):
+        pq.write_table(posts.slice(max(0, i * step - 20), step + 20), os.path.join(source, f"part-{i}.parquet"))
+        if i in (2, 5):
+            streams.start_post_archive(spark, source, out, available_now=True, max_files_per_trigger=1).awaitTermination()
+    ids = sorted(r.post_id for r in streams.read_archive(spark, out).collect())
+    assert ids == sorted(set(posts["post_id"].to_pylist()))
