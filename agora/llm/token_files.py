@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from agora.llm.ranges import numbered_ranges
+from agora.session import new_output_dir
+from agora.sources.sinks import write_table
 
 END = 1
 #: Ids in a shard, unless one document has more.
@@ -34,7 +36,7 @@ WORTH = 0.01
 #: Pairs are counted in so many cells; of those that share a cell, one waits for the next pass.
 CELL_BITS = 20
 #: Words whose ids a process remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 LETTERS = re.compile(r"([^\W\d_]*)(.*)", re.S)
 
 FILES = "first long, ids array<long>, ends array<long>, base int, rules binary, lengths binary, symbols binary"
@@ -61,18 +63,20 @@ def _parts(word: str) -> tuple[str, str]:
 
 def _learn(tokenizer: Tokenizer, known: dict[str, bytes], words: set[str]) -> None:
     """Add the ids of ``words`` to ``known``."""
-    parts = {word: _parts(word) for word in words}
-    new = list({part for both in parts.values() for part in both} - known.keys())
+    mixed = {word: _parts(word) for word in words if not word.isalpha()}
+    new = words.difference(mixed).union(*mixed.values()).difference(known)
     plain = [part for part in new if part.isalpha()]
     found = tokenizer.encode(" ".join(plain), add_special_tokens=False)
-    ids, numbers = np.array(found.ids, np.uint32), np.array(found.word_ids, np.int64)
+    ids, numbers = np.array(found.ids, np.uint32).tobytes(), np.array(found.word_ids, np.int64)
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     if len(starts) == len(plain):
-        known.update(zip(plain, [x.tobytes() for x in np.split(ids, starts[1:])] if plain else []))
-        new = [part for part in new if part not in known]
-    for part, one in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        bounds = [*(4 * starts).tolist(), len(ids)]
+        known.update({part: ids[a:b] for part, a, b in zip(plain, bounds, bounds[1:])})
+        new.difference_update(plain)
+    rest = list(new)
+    for part, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
         known[part] = np.array(one.ids, np.uint32).tobytes()
-    known.update({word: known[head] + known[rest] for word, (head, rest) in parts.items()})
+    known.update({word: known[head] + known[rest] for word, (head, rest) in mixed.items()})
 
 
 def encode(texts: list[str | None], definition: str, end: int = END) -> list[np.ndarray]:
@@ -81,7 +85,7 @@ def encode(texts: list[str | None], definition: str, end: int = END) -> list[np.
     split = [(text or "").replace("\n", " ").split(" ") for text in texts]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    _learn(tokenizer, known, {word for words in split for word in words} - known.keys())
+    _learn(tokenizer, known, set().union(*split).difference(known))
     tail = np.array([end], np.uint32).tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, words), tail]), np.uint32) for words in split]
 
@@ -190,6 +194,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("first", F.element_at("ends", -1).alias("total"))
     starts = starts.select(F.col("first").alias("shard"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+    # Stored, so that the planner knows how small it is and leaves the shards where they are.
+    starts = write_table(starts, new_output_dir(spark, "shard-starts"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
