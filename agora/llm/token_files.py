@@ -11,6 +11,7 @@ for each task's process.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -37,7 +38,8 @@ WORTH = 0.01
 CELL_BITS = 20
 #: Words whose ids a process remembers.
 KNOWN_WORDS = 250_000
-LETTERS = re.compile(r"([^\W\d_]*)(.*)", re.S)
+#: ASCII punctuation behind a Latin letter, where every word ends. (Not behind İ: its lower case ends in a mark.)
+AFTER_LETTER = re.compile(r"([!-/:-@\[-`{-~])(?<=[A-Za-zÀ-ÖØ-öø-įı-ɏ].)")
 
 FILES = "first long, ids array<long>, ends array<long>, base int, rules binary, lengths binary, symbols binary"
 
@@ -48,44 +50,46 @@ def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 @cache
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer, and the ids of the words and parts of words that it has encoded."""
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, bool, dict[str, bytes]]:
+    """The tokenizer, which ids end a word, whether case matters, and the ids of the words that it has encoded."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
-
-
-def _parts(word: str) -> tuple[str, str]:
-    """The letters that a word starts with and the rest, if the tokenizer parts them too."""
-    head, rest = LETTERS.match(word).groups()
-    return (head, rest) if rest[:1].isascii() and head.isalpha() else ("", word)
-
-
-def _learn(tokenizer: Tokenizer, known: dict[str, bytes], words: set[str]) -> None:
-    """Add the ids of ``words`` to ``known``."""
-    mixed = {word: _parts(word) for word in words if not word.isalpha()}
-    new = words.difference(mixed).union(*mixed.values()).difference(known)
-    plain = [part for part in new if part.isalpha()]
-    found = tokenizer.encode(" ".join(plain), add_special_tokens=False)
-    ids, numbers = np.array(found.ids, np.uint32).tobytes(), np.array(found.word_ids, np.int64)
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    if len(starts) == len(plain):
-        bounds = [*(4 * starts).tolist(), len(ids)]
-        known.update({part: ids[a:b] for part, a, b in zip(plain, bounds, bounds[1:])})
-        new.difference_update(plain)
-    rest = list(new)
-    for part, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-        known[part] = np.array(one.ids, np.uint32).tobytes()
-    known.update({word: known[head] + known[rest] for word, (head, rest) in mixed.items()})
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    ends = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    if suffix:
+        ends[[id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    return tokenizer, ends, tokenizer.encode("A").ids != tokenizer.encode("a").ids, {}
+
+
+def _learn(tokenizer: Tokenizer, ends: np.ndarray, known: dict[str, bytes], words: set[str]) -> None:
+    """Add the ids of ``words`` to ``known``: those of letters only in one go, the others each on its own."""
+    plain = [word for word in words if word.isalpha()]
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+    bounds = [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()]
+    if len(bounds) == len(plain) + 1:
+        every = ids.tobytes()
+        known.update({word: every[a:b] for word, a, b in zip(plain, bounds, bounds[1:])})
+        words = words.difference(plain)
+    rest = list(words)
+    for word, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+        known[word] = np.array(one.ids, np.uint32).tobytes()
 
 
 def encode(texts: list[str | None], definition: str, end: int = END) -> list[np.ndarray]:
-    """The ids of each text without special tokens, with ``end`` behind them; a null text counts as empty."""
-    tokenizer, known = _tokenizer(definition)
-    split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+    """The ids of each text without special tokens, with ``end`` behind them; a null text counts as empty.
+
+    The tokenizer must be one that encodes words and punctuation apart and leaves white space out.
+    """
+    tokenizer, ends, case, known = _tokenizer(definition)
+    split = []
+    for text in texts:
+        text = (text or "").replace("\n", " ")
+        # Only A-Z, as bytes: other letters are left to the tokenizer's own rules.
+        text = text if case else text.encode().lower().decode()
+        split.append(AFTER_LETTER.sub(r" \1", text).split(" "))
     if len(known) > KNOWN_WORDS:
         known.clear()
-    _learn(tokenizer, known, set().union(*split).difference(known))
+    _learn(tokenizer, ends, known, set().union(*split).difference(known))
     tail = np.array([end], np.uint32).tobytes()
     return [np.frombuffer(b"".join([*map(known.__getitem__, words), tail]), np.uint32) for words in split]
 

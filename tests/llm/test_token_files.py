@@ -13,6 +13,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_files_hold_the_ids_of_odd_documents(spark, out_dir):
     plain = Tokenizer.from_file(TOKENIZER)
     texts = TEXTS + ["<|endoftext|> is text", "x1y2 don't__stop a_b 3rd", "Ünïcödé—dash…\u00a0wide"]
+    texts += ["DON'T Stop... x,y;Z İ. İstanbul, ΣΑΣ. ²,. e\u0301! ×, ǅ. K,", "日本語、テスト,ok. हिन्दी, ไทย."]
     token_files.write(documents(spark, texts), token_files.read_tokenizer(spark, f"file://{TOKENIZER}"), out_dir, shard=5_000)
     rows = token_files.read(spark, out_dir).orderBy("id").collect()
     start = 0
