@@ -12,12 +12,12 @@ for each task's process.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ CELL_BITS = 20
 #: Words whose ids a process remembers.
 KNOWN_WORDS = 250_000
 #: ASCII punctuation behind a Latin letter, where every word ends. (Not behind İ: its lower case ends in a mark.)
-AFTER_LETTER = re.compile(r"([!-/:-@\[-`{-~])(?<=[A-Za-zÀ-ÖØ-öø-įı-ɏ].)")
+AFTER_LETTER = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-/:-@\[-`{-~])"
 
 FILES = "first long, ids array<long>, ends array<long>, base int, rules binary, lengths binary, symbols binary"
 
@@ -75,23 +75,30 @@ def _learn(tokenizer: Tokenizer, ends: np.ndarray, known: dict[str, bytes], word
         known[word] = np.array(one.ids, np.uint32).tobytes()
 
 
-def encode(texts: list[str | None], definition: str, end: int = END) -> list[np.ndarray]:
+def encode(texts: pa.Array, definition: str, end: int = END) -> list[np.ndarray]:
     """The ids of each text without special tokens, with ``end`` behind them; a null text counts as empty.
 
     The tokenizer must be one that encodes words and punctuation apart and leaves white space out.
     """
     tokenizer, ends, case, known = _tokenizer(definition)
-    split = []
-    for text in texts:
-        text = (text or "").replace("\n", " ")
-        # Only A-Z, as bytes: other letters are left to the tokenizer's own rules.
-        text = text if case else text.encode().lower().decode()
-        split.append(AFTER_LETTER.sub(r" \1", text).split(" "))
+    column = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+    # Only A-Z: other letters are left to the tokenizer's own rules.
+    column = column if case else pc.ascii_lower(column)
+    split = pc.split_pattern(pc.replace_substring_regex(column, AFTER_LETTER, r"\1 \2"), " ")
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     if len(known) > KNOWN_WORDS:
         known.clear()
-    _learn(tokenizer, ends, known, set().union(*split).difference(known))
-    tail = np.array([end], np.uint32).tobytes()
-    return [np.frombuffer(b"".join([*map(known.__getitem__, words), tail]), np.uint32) for words in split]
+    _learn(tokenizer, ends, known, set(distinct).difference(known))
+    found = [known[word] for word in distinct]
+    every = np.frombuffer(b"".join(found), np.uint32)
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    at = words.indices.to_numpy()
+    stops = np.concatenate([[0], np.cumsum(sizes[at])])
+    # Each word's ids are copied from where they stand among those of the distinct words.
+    ids = every[np.arange(stops[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - stops[:-1], sizes[at])]
+    bounds = stops[split.offsets.to_numpy()].tolist()
+    return [np.append(ids[a:b], np.uint32(end)) for a, b in zip(bounds, bounds[1:])]
 
 
 def compress(ids: np.ndarray, least: int = LEAST) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -172,7 +179,7 @@ def write(docs: DataFrame, tokenizer: Broadcast, path: str, id_col: str = "doc_i
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                for id_, found in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist(), tokenizer.value)):
+                for id_, found in zip(part.column(0).to_pylist(), encode(part.column(1), tokenizer.value)):
                     if tokens and size + len(found) > shard:
                         yield row()
                         ids, tokens, size = [], [], 0
