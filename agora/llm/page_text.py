@@ -4,6 +4,10 @@ Words add to the score and tags take from it. How much depends on where they sta
 weights are log-odds counted on labelled pages, which are those whose authors marked the main
 text with one ``<article>`` or ``<main>`` element. A linear scan finds the best region of a
 page; the marks themselves carry no weight, so pages without them are cut the same way.
+
+Menus, forms, notices and the like are left out of that region. But a form or an element with such
+a name may also wrap the whole page, so each is first scanned on its own: one whose text far
+outweighs the text around it counts as an ordinary element.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,10 +32,10 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose end tag may be missing: the next block ends them.
 LOOSE = frozenset("dd dt li option p td th tr".split())
-#: Elements that never hold main text.
-ASIDE = frozenset(
-    "aside button dialog fieldset footer form head header iframe menu nav noscript object select svg template".split()
-)
+#: Elements whose text is not shown on the page.
+HIDDEN = frozenset("iframe template title".split())
+#: Elements that seldom hold main text.
+ASIDE = frozenset("aside button dialog fieldset footer form head header menu nav noscript object select svg".split())
 #: Words in a class, id or role that mark notices, adverts, menus and reader comments.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -50,6 +54,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 
 #: The weight of a word and of a tag before any page is seen.
 PRIOR = {"word": 1.0, "tag": -0.5}
+#: Text in an element of ``ASIDE`` or ``ASIDE_NAMES`` is main text if it scores so many times what the text around it does.
+OUTWEIGHS = 4
 #: How many pages teach the weights, at most.
 SAMPLE = 2000
 
@@ -63,28 +69,31 @@ def _aside(name: str, attributes: str) -> bool:
     return bool(found) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", found))
 
 
-def pieces(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
-    """The page in order as ``(kind, where, text, aside, marked)``.
+def pieces(page: str) -> tuple[list[tuple[str, str, str, int, bool]], list[int]]:
+    """The shown part of the page in order as ``(kind, where, text, aside, marked)``, and how its asides are nested.
 
     ``kind`` is ``tag`` or ``word``; ``where`` names the tag, or the innermost block and whether it
-    stands in a link. ``aside`` tells that it lies in an element that never holds main text,
-    ``marked`` that it lies in one that its author marked as the main text.
+    stands in a link. ``aside`` is the number of the innermost element around it that seldom holds
+    main text, 0 if there is none; the list has the number of the next such element around each.
+    ``marked`` tells that it lies in an element that its author marked as the main text.
     """
-    # Of each open element: its name, the innermost block, and whether it lies in a link, aside, marked.
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+    # Of each open element: its name, the innermost block, whether it lies in a link, its aside (-1 if hidden), and marked.
+    stack: list[tuple[str, str, bool, int, bool]] = [("", "", False, 0, False)]
     opened: Counter[str] = Counter()
+    items: list[tuple[str, str, str, int, bool]] = []
+    outer = [0]
     last = 0
 
-    def text(until: int) -> Iterator[tuple[str, str, str, bool, bool]]:
-        if until > last:
-            _, block, link, aside, marked = stack[-1]
-            yield "word", f"{block} a" if link else block, page[last:until], aside, marked
+    def text(until: int) -> None:
+        _, block, link, aside, marked = stack[-1]
+        if until > last and aside >= 0:
+            items.append(("word", f"{block} a" if link else block, page[last:until], aside, marked))
 
     def close() -> None:
         opened[stack.pop()[0]] -= 1
 
     for found in TOKEN.finditer(page):
-        yield from text(found.start())
+        text(found.start())
         last = found.end()
         name = (found[3] or "").lower()
         if not name:
@@ -101,32 +110,72 @@ def pieces(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
             if name not in VOID and not found[4].endswith("/"):
                 _, block, link, aside, marked = stack[-1]
                 block = name if name in BLOCKS and name not in MARKS else block
-                stack.append((name, block, link or name == "a", aside or _aside(name, found[4]), marked or name in MARKS))
+                if name in HIDDEN:
+                    aside = -1
+                elif aside >= 0 and _aside(name, found[4]):
+                    outer.append(aside)
+                    aside = len(outer) - 1
+                stack.append((name, block, link or name == "a", aside, marked or name in MARKS))
                 opened[name] += 1
-        yield "tag", name, "", stack[-1][3], stack[-1][4]
-    yield from text(len(page))
+        if stack[-1][3] >= 0:
+            items.append(("tag", name, "", stack[-1][3], stack[-1][4]))
+    text(len(page))
+    return items, outer
+
+
+def _around(aside: int, outer: list[int]) -> set[int]:
+    """``aside`` and all that it lies in."""
+    found = {0}
+    while aside:
+        found.add(aside)
+        aside = outer[aside]
+    return found
+
+
+def _best(scores: Iterable[float]) -> tuple[float, int, int]:
+    """The greatest sum of consecutive scores, and where it starts and ends."""
+    best, region, score, start = 0.0, (0, 0), 0.0, 0
+    for i, each in enumerate(scores):
+        if score <= 0:
+            score, start = 0.0, i
+        score += each
+        if score > best:
+            best, region = score, (start, i + 1)
+    return best, *region
+
+
+def _wrappers(scored: Iterable[tuple[int, float]], outer: list[int]) -> set[int]:
+    """The asides around the main text, from the aside and score of each piece; always with 0, the page itself."""
+    own: list[list[float]] = [[] for _ in outer]
+    for aside, score in scored:
+        own[aside].append(score)
+    # Of each aside: the score of the best text in it, and the aside which that text stands in.
+    inner = [(0.0, 0)] * len(outer)
+    for k in range(len(outer) - 1, -1, -1):
+        score = _best(own[k])[0]
+        inner[k] = inner[k] if inner[k][0] > OUTWEIGHS * score else (score, k)
+        if k and inner[k][0] >= inner[outer[k]][0]:
+            inner[outer[k]] = inner[k]
+    return _around(inner[0][1], outer)
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best region of ``page``: its blocks in order, one to a line.
 
     White space inside a block becomes one space. What lies in menus, forms, notices and the like
-    inside the region is left out. An empty or null page, or one without a word, gives an empty text.
+    is left out, unless hardly any text lies outside. An empty or null page, or one without a word, gives an empty text.
     """
+    pieced, outer = pieces(page or "")
     items = [
-        (kind, where, text, weights.get(f"{kind} {where}", PRIOR[kind]) * (len(text.split()) if kind == "word" else 1))
-        for kind, where, text, aside, _ in pieces(page or "")
-        if not aside
+        (kind, where, text, aside, weights.get(f"{kind} {where}", PRIOR[kind]) * (len(text.split()) if kind == "word" else 1))
+        for kind, where, text, aside, _ in pieced
     ]
-    best, region, score, start = 0.0, (0, 0), 0.0, 0
-    for i, item in enumerate(items):
-        if score <= 0:
-            score, start = 0.0, i
-        score += item[3]
-        if score > best:
-            best, region = score, (start, i + 1)
+    if len(outer) > 1:
+        kept = _wrappers(((item[3], item[4]) for item in items), outer)
+        items = [item for item in items if item[3] in kept]
+    _, start, end = _best(item[4] for item in items)
     blocks, block = [], []
-    for kind, where, text, _ in items[region[0]:region[1]]:
+    for kind, where, text, _, _ in items[start:end]:
         if kind == "word":
             block.append(text)
         elif where == "br":
@@ -154,8 +203,14 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
         seen: dict[str, list[int]] = {}
         for batch in batches:
             for page in batch.column("html").to_pylist():
-                for kind, where, text, aside, inside in pieces(page or ""):
-                    if not aside:
+                items, outer = pieces(page or "")
+                # A form around the marked text is no aside; readers' comments can be marked too, but lie deeper.
+                depth = [0]
+                for k in outer[1:]:
+                    depth.append(depth[k] + 1)
+                kept = _around(min({item[3] for item in items if item[4]}, key=lambda k: (depth[k], k), default=0), outer)
+                for kind, where, text, aside, inside in items:
+                    if aside in kept:
                         n = len(text.split()) if kind == "word" else 1
                         seen.setdefault(f"{kind} {where}", [0, 0])[inside] += n
         yield pa.RecordBatch.from_pylist(

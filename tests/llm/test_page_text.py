@@ -24,3 +24,18 @@ def test_odd_pages(spark):
     assert found[:4] == ["", "", "no markup at all", "unclosed text"]
     assert found[5] == "" and found[6] == ("long text " * 100_000).strip()
     assert page_text.extract(pages(spark, [])).collect() == []
+
+
+def test_text_inside_a_form_or_an_element_named_after_its_sidebar(spark):
+    whole = PAGE.format(mark="div")
+    rows = [PAGE.format(mark="article")] * 6
+    for start, end in [("<form>", "</form>"), ('<div class="content with-sidebar">', "</div>"), ('<form><div class="has-comments">', "</div></form>")]:
+        for page in (whole, PAGE.format(mark="article")):
+            rows.append(page.replace("<body>", f"<body>{start}").replace("</body>", f"{end}</body>"))
+            rows.append(page.replace("<h1>", f"{start}<h1>").replace("never closed", f"never closed{end}"))
+    assert [r.text for r in page_text.extract(pages(spark, rows)).orderBy("page_id").collect()] == [TEXT] * len(rows)
+    # Also if every marked page is inside a form, and if no page is marked.
+    wrapped = [r for r in rows if "<body><form>" in r and "<article>" in r] * 6
+    assert [r.text for r in page_text.extract(pages(spark, wrapped)).collect()] == [TEXT] * len(wrapped)
+    unmarked = ["<body><form><p>" + "Some words of text. " * 9 + "</p><div class=comments><p>" + "A reader. " * 9 + "</p></div></form>"]
+    assert [r.text for r in page_text.extract(pages(spark, unmarked)).collect()] == [("Some words of text. " * 9).strip()]
