@@ -50,6 +50,11 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>|<[a-z/!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
+#: Letters and punctuation of scripts that put no spaces between words: Thai to Burmese, Khmer, kana, Chinese.
+UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u2e80-\u2fdf\u3001-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff01-\uff0f\uff1a-\uff1f\uff61-\uff9f\U00020000-\U0003ffff]+"
+)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: The weight of a word and of a tag before any page is seen.
@@ -60,6 +65,13 @@ OUTWEIGHS = 4
 SAMPLE = 2000
 
 
+def word_count(text: str) -> int:
+    """How many words white space leaves in the HTML ``text``; in scripts without spaces, two letters count as one."""
+    text = html.unescape(text)
+    letters = 0 if text.isascii() else sum(map(len, UNSPACED.findall(text)))
+    return len((UNSPACED.sub(" ", text) if letters else text).split()) + (letters + 1) // 2
+
+
 def _aside(name: str, attributes: str) -> bool:
     if name in ASIDE:
         return True
@@ -167,7 +179,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     """
     pieced, outer = pieces(page or "")
     items = [
-        (kind, where, text, aside, weights.get(f"{kind} {where}", PRIOR[kind]) * (len(text.split()) if kind == "word" else 1))
+        (kind, where, text, aside, weights.get(f"{kind} {where}", PRIOR[kind]) * (word_count(text) if kind == "word" else 1))
         for kind, where, text, aside, _ in pieced
     ]
     if len(outer) > 1:
@@ -211,7 +223,7 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
                 kept = _around(min({item[3] for item in items if item[4]}, key=lambda k: (depth[k], k), default=0), outer)
                 for kind, where, text, aside, inside in items:
                     if aside in kept:
-                        n = len(text.split()) if kind == "word" else 1
+                        n = word_count(text) if kind == "word" else 1
                         seen.setdefault(f"{kind} {where}", [0, 0])[inside] += n
         yield pa.RecordBatch.from_pylist(
             [{"place": k, "outside": v[0], "inside": v[1]} for k, v in seen.items()],

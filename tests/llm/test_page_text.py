@@ -39,3 +39,16 @@ def test_text_inside_a_form_or_an_element_named_after_its_sidebar(spark):
     assert [r.text for r in page_text.extract(pages(spark, wrapped)).collect()] == [TEXT] * len(wrapped)
     unmarked = ["<body><form><p>" + "Some words of text. " * 9 + "</p><div class=comments><p>" + "A reader. " * 9 + "</p></div></form>"]
     assert [r.text for r in page_text.extract(pages(spark, unmarked)).collect()] == [("Some words of text. " * 9).strip()]
+
+
+def test_paragraphs_in_scripts_without_spaces(spark):
+    chinese = ["今天的天气很好，我们一起去公园散步。", "晚上回家以后，大家坐在一起吃饭聊天。"]
+    thai = ["วันนี้อากาศดีมากเราไปเดินเล่นที่สวน", "ตอนเย็นเรากลับบ้านและกินข้าวด้วยกัน"]
+    japanese = ["今日はとても良い天気なので公園へ行きます。", "夜は家に帰ってみんなでご飯を食べます。"]
+    encoded = ["".join(f"&#{ord(c)};" for c in t) for t in chinese]
+    rows = ["<div>" + "".join(f"<p>{t}</p></div><div>" for t in texts) + "</div>" for texts in (chinese, thai, japanese, encoded)]
+    expected = ["\n".join(texts) for texts in (chinese, thai, japanese, chinese)]
+    assert [r.text for r in page_text.extract(pages(spark, rows)).orderBy("page_id").collect()] == expected
+    # One costly pair of tags inside the text does not cut off the rest.
+    assert page_text.main_text(rows[0], {"tag p": -4.0, "tag div": -0.1}) == expected[0]
+    assert [page_text.word_count(t) for t in ("", "two words", "été à", "한국어 단어", "用Spark写", "中文")] == [0, 2, 2, 2, 2, 1]
