@@ -43,7 +43,7 @@ SCRIPTS = {
 #: Letter pairs and triples are counted in so many cells.
 CELL_BITS = 17
 CELLS = 1 << CELL_BITS
-#: How many texts of a language teach the model, at most.
+#: About how many different texts of a language teach the model, at most.
 SAMPLE = 2000
 #: What a switch of language costs, as a log-likelihood: a few words have to speak for it.
 SWITCH = 20.0
@@ -153,17 +153,19 @@ class Model:
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Model | None:
-    """A model of the languages in ``lang_col``, from at most ``sample`` whole texts of each; None without any.
+    """A model of the languages in ``lang_col``, from about ``sample`` whole texts of each at most; None without any.
 
-    Which texts are taken depends on their content only. Rows with a null text or language teach nothing.
+    Which texts are taken depends on their content only, and copies of a text count once. Rows with a null text or language teach nothing.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = dict(rows.groupBy("lang").count().collect())
+    hashed = F.xxhash64("text")
+    sizes = dict(rows.select("lang", hashed).distinct().groupBy("lang").count().collect())
     if not sizes:
         return None
     languages = sorted(sizes)
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, sample / sizes[k]))) for k in languages])
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    # By the whole hash: its last bits alone would take too many texts of a language with billions.
+    rows = rows.where(hashed / 2.0**64 + 0.5 <= share).distinct()
     number = {k: i for i, k in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,3 +56,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([("text", None)], "text string, lang string")
     assert languages.learn(docs) is None
     assert docs.select(languages.language_column(F.col("text"), None)["lang"]).first()[0] == "und"
+
+
+def test_copies_of_a_text_teach_once(spark):
+    """A text with many copies neither keeps the others from the sample nor counts more than they do."""
+    different = [(text(lang, i), lang) for lang in ("en", "de") for i in range(50)]
+    docs = spark.createDataFrame(different + different[:1] * 5000, "text string, lang string")
+    expected = languages.learn(spark.createDataFrame(different, docs.schema), sample=40)
+    found = languages.learn(docs, sample=40)
+    assert (found.table == expected.table).all() and (found.scripts == expected.scripts).all()
