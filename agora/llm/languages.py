@@ -6,8 +6,8 @@ words, which pays a penalty for each switch, labels the spans; a text's language
 most of its letters are in.
 
 All words of a batch are scored together in numpy. One language throughout is the best path of most
-texts, and it is exactly when no stretch of words gains more than the penalty in another; only the
-other texts are walked word by word.
+texts. It surely is when no stretch of words gains more than half the penalty in another, as a switch
+has a stretch on either side; only the other texts are walked word by word.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ class Model:
         best = int(totals.argmax())
         gains = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
         lowest = np.minimum.accumulate(np.vstack([np.zeros(gains.shape[1]), gains[:-1]]), axis=0)
-        if (gains - lowest).max() <= self.switch:
+        if (gains - lowest).max() <= self.switch / 2:
             return np.full(len(scores), best)
         came, now, stay = [], [0.0] * len(self.languages), range(len(self.languages))
         for row in scores.tolist():

@@ -1,5 +1,7 @@
 import random
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from agora.llm import languages
@@ -65,3 +67,17 @@ def test_copies_of_a_text_teach_once(spark):
     expected = languages.learn(spark.createDataFrame(different, docs.schema), sample=40)
     found = languages.learn(docs, sample=40)
     assert (found.table == expected.table).all() and (found.scripts == expected.scripts).all()
+
+
+def test_two_languages_other_than_the_best_single_one():
+    """One switch is paid once, but both of its sides gain."""
+    model = languages.Model(["de", "en", "es"], np.zeros((0, 3)), np.zeros((0, 3)))
+    assert model.path(np.array([[-5, -20, -60], [-60, -20, -5]], np.float32)).tolist() == [0, 2]
+    draw = np.random.default_rng(1)
+    for _ in range(200):
+        scores = -draw.integers(0, 30, (5, 3)).astype(np.float32)
+
+        def value(path):
+            return sum(scores[i, k] for i, k in enumerate(path)) - model.switch * sum(a != b for a, b in zip(path, path[1:]))
+
+        assert value(model.path(scores)) == max(map(value, product(range(3), repeat=5)))
