@@ -10,7 +10,8 @@ compared. Equal fingerprints are merged first, so copies never meet each other.
 
 A key that more than ``HOT_KEY`` different fingerprints share is not joined, for its pairs
 would grow with the square of the group. Those fingerprints are linked through midpoints
-instead: two of them are near exactly if some value lies within half the distance of both.
+instead: two of them are near exactly if some value lies within half the distance of both, where an odd
+distance has a smaller and a larger half.
 """
 
 from __future__ import annotations
@@ -108,14 +109,15 @@ def _keyed(nodes: DataFrame, segments: list[list[int]]) -> tuple[DataFrame, Data
 def _midpoint_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """Links between near fingerprints of ``nodes``, as many as they have midpoints and not as they have pairs.
 
-    Every value within half the distance gathers the fingerprints around it, which are all near
-    each other; each is linked to the smallest.
+    Every value within half the distance gathers the fingerprints around it. Those within the smaller half are
+    near all others; each is linked to the smallest of them.
     """
     half = (max_bits + 1) // 2
     offsets = [_signed(list(c)) for r in range(half + 1) for c in combinations(range(BITS), r)]
     spread = nodes.select("fp", "node", F.explode(_longs(offsets)).alias("offset"))
-    around = spread.select("fp", "node", _far("fp", "offset").alias("mid"))
-    first = F.min(F.struct("node", "fp")).over(Window.partitionBy("mid"))
+    inner = F.bit_count("offset") <= max_bits // 2
+    around = spread.select("fp", "node", _far("fp", "offset").alias("mid"), inner.alias("inner"))
+    first = F.min(F.when(F.col("inner"), F.struct("node", "fp"))).over(Window.partitionBy("mid"))
     linked = around.select("fp", F.col("node").alias("b"), first.alias("first")).where(F.col("first.node") != F.col("b"))
     return linked.where(F.bit_count(_far("fp", "first.fp")) <= max_bits).select(F.col("first.node").alias("a"), "b")
 

@@ -31,8 +31,8 @@ def test_odd_documents_against_brute_force(spark):
     assert [found[i].component_id for i in range(len(TEXTS))] == slow_groups(prints, 4)
 
 
-@pytest.mark.parametrize("hot_key", [simhash.HOT_KEY, 2])
-def test_links_reach_every_near_fingerprint(spark, hot_key):
+@pytest.mark.parametrize("hot_key, max_bits", [(simhash.HOT_KEY, 4), (2, 4), (2, 3), (0, 1)])
+def test_links_reach_every_near_fingerprint(spark, hot_key, max_bits):
     """Also when almost every key counts as crowded."""
     draw = random.Random(1)
     prints = [draw.getrandbits(64) for _ in range(12)]
@@ -43,13 +43,20 @@ def test_links_reach_every_near_fingerprint(spark, hot_key):
         prints.append(value)
     prints = list(dict.fromkeys(prints))
     signed = [(p - 2**64 if p >= 2**63 else p, i) for i, p in enumerate(prints)]
-    links = simhash.near_links(spark.createDataFrame(signed, "fp long, node long"), 4, hot_key).collect()
-    assert all((prints[a] ^ prints[b]).bit_count() <= 4 for a, b in links)
+    links = simhash.near_links(spark.createDataFrame(signed, "fp long, node long"), max_bits, hot_key).collect()
+    assert all((prints[a] ^ prints[b]).bit_count() <= max_bits for a, b in links)
     group = list(range(len(prints)))
     for _ in prints:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
-    assert group == slow_groups(prints, 4)
+    assert group == slow_groups(prints, max_bits)
+
+
+def test_crowded_fingerprints_with_smaller_ones_around(spark):
+    """Each of the last two has a smaller neighbour that is too far from the other."""
+    nodes = spark.createDataFrame([(0b010, 0), (0b101, 1), (0b000, 2), (0b001, 3)], "fp long, node long")
+    links = {tuple(sorted(link)) for link in simhash.near_links(nodes, 1, hot_key=0).collect()}
+    assert links == {(0, 2), (1, 3), (2, 3)}
 
 
 def test_no_documents(spark):
