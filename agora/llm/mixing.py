@@ -98,7 +98,7 @@ def mix(
     Sources are weighted in the order of their names by code point, the null source last. ``copies`` is how often
     the document goes into the mix, from 0 to ``most``; it depends on the documents only, so reruns agree. A
     null text has no words; a source without any words is taken as it is. The sizes of all sources together
-    are shared out.
+    are shared out. More than ``MOST_SOURCES`` sources raise an error.
     """
     spark = docs.sparkSession
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("name"), words(F.col(text_col)).alias("size"))
