@@ -1,7 +1,7 @@
 """Token ids of documents in files compressed by a Re-Pair grammar.
 
 The ids of consecutive documents make a shard. In each shard the frequent pairs of neighbouring
-ids are replaced by new symbols, again and again, until that saves next to nothing. A shard's row in the
+ids are replaced by new symbols, again and again, until none is found that saves space. A shard's row in the
 files holds the rules, how many ids each new symbol stands for, the symbols that are left, and where each document
 ends; so any stretch of ids can be read by expanding only the symbols that it touches.
 
@@ -30,10 +30,8 @@ from agora.sources.sinks import write_table
 END = 1
 #: Ids in a shard, unless one document has more.
 SHARD = 1 << 21
-#: A pair that occurs less often in a shard costs more as a rule than it saves.
-LEAST = 8
-#: The last pass is the one that saves less than this share of the symbols.
-WORTH = 0.01
+#: A pair that occurs less often in a shard saves nothing: its rule takes 12 bytes, and each use saves 4.
+LEAST = 4
 #: Pairs are counted in so many cells; of those that share a cell, one waits for the next pass.
 CELL_BITS = 20
 #: Words whose ids a process remembers.
@@ -106,8 +104,7 @@ def compress(ids: np.ndarray, least: int = LEAST) -> tuple[int, np.ndarray, np.n
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
     lengths, top = [np.ones(base, np.uint32)], base
-    saved = len(symbols) - 1
-    while saved > WORTH * len(symbols):
+    while len(symbols) > 1:
         left, right = symbols[:-1], symbols[1:]
         cells = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - CELL_BITS)
         pairs = left.astype(np.uint64) << np.uint64(32) | right
@@ -136,7 +133,6 @@ def compress(ids: np.ndarray, least: int = LEAST) -> tuple[int, np.ndarray, np.n
         symbols = symbols.copy()
         symbols[at] = number[cells[at]]
         symbols = np.delete(symbols, at + 1)
-        saved = len(at)
     return base, np.concatenate(rules), np.concatenate(lengths)[base:], symbols
 
 

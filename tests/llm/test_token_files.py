@@ -36,3 +36,12 @@ def test_grammar_round_trip_and_random_access(ids):
     for a, b in [(0, 1), (3, 700), (len(ids) // 2, len(ids))]:
         assert token_files.expand(*packed, a, min(b, len(ids))).tolist() == ids[a:b]
     assert len(ids) < 100 or len(packed[3]) < len(ids)
+
+
+def test_every_pair_that_saves_space_gets_a_rule():
+    """Also one seen only four times, and one in a small part of the ids."""
+    ids = np.arange(10, 5010, dtype=np.uint32)
+    ids[[100, 200, 300, 400]], ids[[101, 201, 301, 401]] = 1, 2
+    base, rules, lengths, symbols = token_files.compress(ids)
+    assert rules.tolist() == [[1, 2]] and len(symbols) == len(ids) - 4
+    assert token_files.expand(base, rules, lengths, symbols).tolist() == ids.tolist()
