@@ -102,46 +102,36 @@ def tune_recommender(
 
 
 def latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """The current rating per (user, movie), merged batch by batch into a keyed table.
+    """The current rating per (user, movie) and its number of lines, merged batch by batch into a keyed table.
 
-    The ratings are cut into ``batches`` batches by a hash of the line and
-    upserted in turn: the newest rating (highest on equal times) replaces an
-    older one, and each batch's line count per key is stored under the batch's
-    name, so re-running a batch leaves the table unchanged.
+    The ratings are cut into ``batches`` batches by a hash of the line. The newest rating (highest on equal times)
+    replaces an older one, and re-running a batch leaves the table unchanged.
     """
     out = out_dir or new_output_dir(spark, "latest_ratings")
     checked = src.check_ratings(src.load(spark, data_dir, "ratings"))
     records = src.well_formed(checked, "line", "user_id", "movie_id", "rating", "ts")
-    table = f"{out}/latest"
-    final = None
     for b in range(batches):
-        batch = records.where(F.pmod(F.xxhash64("line"), F.lit(batches)) == b)
-        final = merge_ratings(spark, table, batch, f"batch-{b}")
-    return final.select(
-        "user_id", "movie_id", "rating", "ts",
-        F.aggregate("batch_lines", F.lit(0).cast("bigint"), lambda acc, e: acc + e["n"]).cast("int").alias("n_lines"),
+        merge_ratings(spark, f"{out}/latest", records.where(F.pmod(F.xxhash64("line"), F.lit(batches)) == b), f"batch-{b}")
+    return current_ratings(spark, f"{out}/latest")
+
+
+def _latest(table: str) -> store.KeyedTable:
+    return store.KeyedTable(
+        table, "user_id int, movie_id int, latest struct<ts:bigint,rating:double>, n_lines bigint", ("user_id", "movie_id"),
+        lambda: [F.max("latest").alias("latest"), F.sum("n_lines").alias("n_lines")],
     )
 
 
-def merge_ratings(spark: SparkSession, table: str, batch: DataFrame, batch_name: str) -> DataFrame:
+def merge_ratings(spark: SparkSession, table: str, batch: DataFrame, batch_name: str) -> None:
     """Upsert one named batch of ratings into the keyed table at ``table``."""
-    per_key = batch.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "rating")).alias("best"), F.count("*").alias("n")
-    ).select(
-        "user_id", "movie_id", "best.rating", "best.ts",
-        F.array(F.struct(F.lit(batch_name).alias("batch"), F.col("n").cast("bigint").alias("n"))).alias("batch_lines"),
-    )
-    return store.merge(
-        spark,
-        table,
-        per_key,
-        ["user_id", "movie_id"],
-        [
-            F.max(F.struct("ts", "rating")).alias("best"),
-            F.array_distinct(F.flatten(F.collect_list("batch_lines"))).alias("batch_lines"),
-        ],
-        ["user_id", "movie_id", "best.rating", "best.ts", "batch_lines"],
-    )
+    rows = batch.select("user_id", "movie_id", F.struct("ts", "rating").alias("latest"), F.lit(1).cast("bigint").alias("n_lines"))
+    _latest(table).merge(rows, batch_name)
+
+
+def current_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """``(user_id, movie_id, rating, ts, n_lines)`` of the keyed table at ``table``."""
+    rows = _latest(table).rows(spark)
+    return rows.select("user_id", "movie_id", "latest.rating", "latest.ts", F.col("n_lines").cast("int").alias("n_lines"))
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,23 +209,24 @@ def review_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(src.quarantined(checked), f"{out}/quarantine")
     records = src.well_formed(checked, "line", "review_id", "user_id", "bid", "stars")
     table = f"{out}/reviews"
-    latest = None
     for b in range(batches):
-        batch = records.where(F.pmod(F.xxhash64("line"), F.lit(batches)) == b).drop("line")
-        latest = merge_reviews(spark, table, batch)
-    return latest
+        merge_reviews(spark, table, records.where(F.pmod(F.xxhash64("line"), F.lit(batches)) == b), f"batch-{b}")
+    return stored_reviews(spark, table)
 
 
-def merge_reviews(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+def _review_table(table: str) -> store.KeyedTable:
+    best = "struct<user_id:string,bid:string,stars:double>"
+    return store.KeyedTable(table, f"review_id string, best {best}", ("review_id",), lambda: [F.max("best").alias("best")])
+
+
+def merge_reviews(spark: SparkSession, table: str, batch: DataFrame, batch_name: str | None = None) -> None:
     """Upsert review records ``(review_id, user_id, bid, stars)`` into the keyed table at ``table``."""
-    return store.merge(
-        spark,
-        table,
-        batch.select("review_id", "user_id", "bid", "stars"),
-        ["review_id"],
-        [F.max(F.struct("user_id", "bid", "stars")).alias("best")],
-        ["review_id", "best.user_id", "best.bid", "best.stars"],
-    )
+    _review_table(table).merge(batch.select("review_id", F.struct("user_id", "bid", "stars").alias("best")), batch_name)
+
+
+def stored_reviews(spark: SparkSession, table: str) -> DataFrame:
+    """``(review_id, user_id, bid, stars)`` of the keyed table at ``table``."""
+    return _review_table(table).rows(spark).select("review_id", "best.*")
 
 
 # --- the same results in plain DuckDB SQL over the raw line tables ---------------------

@@ -28,6 +28,17 @@ POSTS_SCHEMA = StructType(
     ]
 )
 
+CHANGES_SCHEMA = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("post_id", LongType()),
+        StructField("changed_at", TimestampType()),
+        StructField("kind", StringType()),
+        StructField("text", StringType()),
+        StructField("hashtags", ArrayType(StringType())),
+    ]
+)
+
 POST_COLUMNS = [f.name for f in POSTS_SCHEMA.fields]
 
 
@@ -40,22 +51,29 @@ def read_posts(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return spark.read.schema(POSTS_SCHEMA).format(fmt or _format(path)).load(path).select(*POST_COLUMNS)
 
 
-def read_post_stream(
-    spark: SparkSession, path: str, fmt: str | None = None, max_files_per_trigger: int | None = None
+def read_file_stream(
+    spark: SparkSession, path: str, schema: StructType, fmt: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The posts under ``path`` as a stream of new files, with the declared schema.
+    """The rows under ``path`` as a stream of new files, with the declared schema.
 
-    ``path`` is a folder that receives post files, or one file (the stream
+    ``path`` is a folder that receives files, or one file (the stream
     then watches its folder for that file name only).
     """
-    reader = spark.readStream.schema(POSTS_SCHEMA).format(fmt or _format(path))
+    reader = spark.readStream.schema(schema).format(fmt or _format(path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     target = path.rstrip("/")
     if _is_file(spark, target):
         reader = reader.option("pathGlobFilter", posixpath.basename(target))
         target = posixpath.dirname(target)
-    return reader.load(target).select(*POST_COLUMNS)
+    return reader.load(target)
+
+
+def read_post_stream(
+    spark: SparkSession, path: str, fmt: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The posts under ``path`` as a stream (see :func:`read_file_stream`)."""
+    return read_file_stream(spark, path, POSTS_SCHEMA, fmt, max_files_per_trigger).select(*POST_COLUMNS)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

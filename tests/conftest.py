@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-RAW_TABLES = ["adjacency", "users", "business", "reviews", "ratings", "movies", "item_vectors", "posts"]
+RAW_TABLES = ["adjacency", "users", "business", "reviews", "ratings", "movies", "item_vectors", "posts", "post_changes", "locations", "circles"]
 
 
 def data_dir(name: str) -> str:
