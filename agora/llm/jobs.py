@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import byte_bpe, languages, merkle, mixing, nearest, page_text, pseudonyms, simhash, token_files, url_rules
+from agora.llm import byte_bpe, exact_copies, languages, merkle, mixing, nearest, page_text, pseudonyms, simhash, token_files, url_rules
 from agora.llm.url_rules import ALLOW, BLOCK, Rule
 from agora.session import new_output_dir
 from agora.sources.lines import table_path
@@ -118,3 +118,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
     mixed = mixing.mix(_read(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that stays of those with the same text apart from white space."""
+    source, out = table_path(data_dir, "documents"), new_output_dir(spark, "exact-copies")
+    query = exact_copies.start(spark, source, out, available_now=True)
+    query.awaitTermination()
+    return exact_copies.copies(spark, source, out).withColumnRenamed("copies", "group_size")
