@@ -20,8 +20,11 @@ from agora.sources.sinks import write_table
 #: How much of a text's SHA-256 the state keeps.
 DIGEST_BYTES = 16
 WHITE_SPACE = " \t\n\v\f\r"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state lies on disk. Most of its partitions may be small, so none takes disk space before it needs it.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -77,12 +80,14 @@ def start(
 
     writer = state.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def copies(
