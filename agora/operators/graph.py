@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.operators.components import connected_components
+from agora.operators.overlaps import most_shared
 from agora.session import new_output_dir, output_root
 from agora.sources.sinks import write_table
 
@@ -411,19 +412,16 @@ def duplicate_profiles(profiles: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-
-def friend_recommendations(adjacency: DataFrame, k: int = 10, block: int = 2048) -> DataFrame:
+def friend_recommendations(adjacency: DataFrame, k: int = 10) -> DataFrame:
     """``(uid, candidate, common_count, rank)``: each user's k best non-friends by common friends.
 
     Candidates share at least one friend with the user and are not linked to
-    it; ties go to the smaller candidate id. The per-user limit is applied as a
-    window group limit, which keeps at most k rows per user in every task
-    before the shuffle, so a user with millions of candidates never gathers
-    them in one place.
+    it; ties go to the smaller candidate id.
     """
-    pairs = common_friend_pairs(adjacency, block).where(~F.col("linked"))
-    both = pairs.select(F.col("user1").alias("uid"), F.col("user2").alias("candidate"), "common_count").unionByName(
-        pairs.select(F.col("user2").alias("uid"), F.col("user1").alias("candidate"), "common_count")
+    links = write_table(neighbours(adjacency), new_output_dir(adjacency.sparkSession, "neighbours"))
+    sets, linked = links.select(F.col("uid").alias("item"), F.col("friend").alias("member")), links.toDF("item", "other")
+    found = most_shared(sets, k, linked)
+    return found.select(
+        F.col("item").alias("uid"), F.col("other").alias("candidate"),
+        F.col("shared").cast("int").alias("common_count"), F.col("position").alias("rank"),
     )
-    w = Window.partitionBy("uid").orderBy(F.desc("common_count"), "candidate")
-    return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

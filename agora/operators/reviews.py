@@ -16,6 +16,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.operators.overlaps import most_shared
 from agora.session import new_output_dir
 from agora.sources.sinks import write_table
 
@@ -223,3 +224,30 @@ def top_reviewed_by_city(locations: DataFrame, business: DataFrame, reviews: Dat
     order = Window.partitionBy("city").orderBy(F.desc("review_count"), "bid")
     best = ranked.withColumn("city_rank", F.row_number().over(order)).where(F.col("city_rank") <= k)
     return _as_output(best.join(listings, "bid")).select("city", "city_rank", *OUT_LISTING, "review_count")
+
+
+def also_reviewed(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """``(business_id, position, also_reviewed, shared_reviewers)``: the ``k`` others that most reviewers of a business also reviewed.
+
+    A reviewer counts once for a business; ties go to the smaller id.
+    """
+    found = most_shared(reviews.select(F.col("bid").alias("item"), F.col("user_id").alias("member")), k)
+    return found.toDF("business_id", "position", "also_reviewed", "shared_reviewers")
+
+
+def city_category_ratings(places: DataFrame, listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``(city, category, businesses, reviews, mean_stars)`` per city and category, and per city with a null category.
+
+    ``places`` is ``(bid, city)``, ``listings`` ``(bid, category)`` with a null category for a business without any, and
+    ``reviews`` holds each review once. Reviews are summed per business before anything is joined. A business is dealt to all
+    its categories and once to its city's total, so one with several categories counts once there.
+    """
+    sums = reviews.groupBy("bid").agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars"))
+    # The total is a category of its own that every listed business has.
+    dealt = F.explode(F.array(F.struct(F.lit(False).alias("total"), "category"), F.struct(F.lit(True).alias("total"), F.lit(None).cast("string").alias("category"))))
+    groups = listings.select("bid", dealt.alias("group")).select("bid", "group.*").where("total or category is not null").distinct()
+    rows = places.distinct().join(groups, "bid").join(_stored(sums, "review-sums"), "bid", "left")
+    return rows.groupBy("city", "total", "category").agg(
+        F.count("*").alias("businesses"), F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+        F.try_divide(F.sum("stars"), F.sum("reviews")).alias("mean_stars"),
+    ).drop("total")

@@ -196,6 +196,24 @@ def top_reviewed_businesses_by_city(spark: SparkSession, data_dir: str, k: int =
     return ops.top_reviewed_by_city(places, _business(spark, data_dir), reviews, k)
 
 
+def also_reviewed_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every reviewed business the k others that most of its reviewers also reviewed."""
+    return ops.also_reviewed(_reviews(spark, data_dir, numeric_stars=False), k)
+
+
+def city_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars per city and category, with a total (null category) for every city."""
+    parts = src.fields("|")
+    places = src.load(spark, data_dir, "locations").select(F.get(parts, 0).alias("bid"), F.lower(F.trim(F.get(parts, 2))).alias("city"))
+    return ops.city_category_ratings(places.where("city <> ''"), categories(_business(spark, data_dir)), _distinct_reviews(spark, data_dir))
+
+
+def categories(business: DataFrame) -> DataFrame:
+    """``(bid, category)`` of every listing, written ``List(a, b)``; a listing without any gives a null."""
+    inside = F.regexp_extract("categories", r"(?s)^List\((.*)\)$", 1)
+    return business.select("bid", F.explode_outer(F.filter(F.split(inside, ", ", -1), lambda c: c != "")).alias("category"))
+
+
 def review_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Load review lines into a table keyed by review_id, merging batches as upserts.
 
@@ -249,6 +267,23 @@ rev_wide AS (SELECT * FROM (SELECT f[1] AS review_id, f[2] AS user_id, f[3] AS b
 
 _CTES = "WITH" + _BIZ_CTES + "," + _REV_CTES
 
+ALSO_REVIEWED_BUSINESSES_DUCKDB = _CTES + """,
+r AS (SELECT DISTINCT bid, user_id FROM rev_any),
+p AS (SELECT x.bid AS business_id, y.bid AS also_reviewed, count(*) AS shared_reviewers
+      FROM r x JOIN r y ON x.user_id = y.user_id AND x.bid <> y.bid GROUP BY ALL)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY shared_reviewers DESC, also_reviewed) AS position,
+       also_reviewed, shared_reviewers
+FROM p QUALIFY position <= 10"""
+
+CITY_CATEGORY_RATINGS_DUCKDB = _CTES + r""",
+place AS (SELECT DISTINCT f[1] AS bid, lower(trim(f[3], ' ')) AS city FROM (SELECT string_split(line, '|') AS f FROM locations)
+          WHERE trim(f[3], ' ') <> ''),
+cat AS (SELECT DISTINCT bid, unnest(string_split(regexp_extract(categories, '^List\((.*)\)$', 1, 's'), ', ')) AS category FROM biz),
+grp AS (SELECT bid, category FROM cat WHERE category <> '' UNION ALL SELECT DISTINCT bid, NULL FROM biz),
+s AS (SELECT bid, count(*) AS n, sum(stars) AS stars FROM rev_distinct GROUP BY bid)
+SELECT city, category, count(*) AS businesses, CAST(coalesce(sum(n), 0) AS BIGINT) AS reviews, sum(stars) / sum(n) AS mean_stars
+FROM place JOIN grp USING (bid) LEFT JOIN s USING (bid) GROUP BY ALL"""
+
 TOP_REVIEWED_BUSINESSES_DUCKDB = _CTES + """
 SELECT b.bid AS business_id, b.full_address, b.categories, CAST(count(*) // 2 AS BIGINT) AS number_rated
 FROM (SELECT DISTINCT * FROM biz) b
