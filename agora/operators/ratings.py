@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.session import new_output_dir
+from agora.sources.sinks import write_table
+
 KEY = ["user_id", "movie_id"]
 SPLIT_HASH_RANGE = 1 << 30
+#: Blocks of users and of movies in a fit.
+BLOCKS = 10
 
 
 def hash_split(ratings: DataFrame, weights: tuple[float, float] = (6, 4), seed: int = 24) -> DataFrame:
@@ -23,7 +31,7 @@ def hash_split(ratings: DataFrame, weights: tuple[float, float] = (6, 4), seed:
 
 
 def fit_recommender(
-    train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.06, seed: int = 24, blocks: int = 10
+    train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.06, seed: int = 24, blocks: int = BLOCKS
 ) -> ALSModel:
     """Explicit-feedback ALS on ``(user_id, movie_id, rating)``.
 
@@ -123,3 +131,61 @@ def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.sum("n").alias("n_ratings"),
         (F.sum("s") / F.sum("n")).alias("mean_rating"),
     )
+
+
+def _best_unrated(ratings: DataFrame, k: int, best: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """``(user_id, position, movie_id, score)``: the ``k`` movies with the highest score that each user hasn't rated.
+
+    ``best(users, n)`` lists the n best movies for each user. Who rated r movies has ``k`` others among the r + k best.
+    Users are served in groups by r, each at most four times the one before, so all lists together grow with the
+    ratings, also if some rated nearly everything. Ties go to the smaller id.
+    """
+    rated = ratings.select(*KEY).distinct().groupBy("user_id").agg(F.count("*").alias("rated"))
+    rated = write_table(rated, new_output_dir(ratings.sparkSession, "rated-counts"))
+    most = rated.agg(F.max("rated")).first()[0] or 0
+    low, high, lists = 0, k, []
+    while not lists or low < most:
+        users = rated.where((F.col("rated") > low) & (F.col("rated") <= high)).select("user_id")
+        lists.append(best(users, k + min(high, most)))
+        low, high = high, 4 * high
+    unrated = reduce(DataFrame.unionByName, lists).join(ratings.select(*KEY), KEY, "left_anti")
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
+    return unrated.withColumn("position", place).where(F.col("position") <= k).select("user_id", "position", "movie_id", "score")
+
+
+def top_predicted(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` unrated movies with the highest predicted rating for each user of ``ratings``.
+
+    Spark's search over blocks of factors can't leave movies out itself. Users and movies that the model doesn't know are left out.
+    """
+
+    def best(users: DataFrame, n: int) -> DataFrame:
+        found = model.recommendForUserSubset(users, n).select("user_id", F.explode("recommendations").alias("r"))
+        return found.select("user_id", "r.movie_id", F.col("r.rating").cast("double").alias("score"))
+
+    return _best_unrated(ratings, k, best)
+
+
+def top_popular(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-rated movies that each user of ``ratings`` hasn't rated; ``score`` is the number of ratings."""
+    counts = ratings.groupBy("movie_id").agg(F.count("*").cast("double").alias("score"))
+    counts = write_table(counts, new_output_dir(ratings.sparkSession, "movie-counts"))
+    return _best_unrated(ratings, k, lambda users, n: users.crossJoin(counts.orderBy(F.desc("score"), "movie_id").limit(n)))
+
+
+def list_quality(listed: DataFrame, train: DataFrame, test: DataFrame, k: int = 10, liked: float = 4.0) -> DataFrame:
+    """One row ``(users, precision, recall, ndcg)``: how well each user's list holds what they came to like.
+
+    Liked are the movies of ``train`` that a user of ``train`` first rates in ``test``, with ``liked`` or more.
+    """
+    seen = train.select("user_id").distinct()
+    good = test.where(F.col("rating") >= liked).select(*KEY).distinct()
+    good = good.join(train.select(*KEY), KEY, "left_anti").join(train.select("movie_id").distinct(), "movie_id", "left_semi").join(seen, "user_id", "left_semi")
+    gain = 1 / F.log2(F.col("position") + 1)
+    hits = good.join(listed.select(*KEY, "position"), KEY, "left")
+    users = hits.groupBy("user_id").agg(F.count("*").alias("liked"), F.count("position").alias("hits"), F.coalesce(F.sum(gain), F.lit(0.0)).alias("gain"))
+    best = F.aggregate(F.sequence(F.lit(1), F.least(F.lit(k), F.col("liked").cast("int"))), F.lit(0.0), lambda total, i: total + 1 / F.log2(i + 1))
+    return users.agg(
+        F.count("*").alias("users"), F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("liked")).alias("recall"), F.avg(F.col("gain") / best).alias("ndcg"),
+    )

@@ -1,6 +1,7 @@
 """Batch jobs over movie ratings (``ratings``), metadata (``movies``) and feature rows (``item_vectors``).
 
-Model jobs fit with Spark ML (ALS, k-means); fitting is the only eager step.
+Model jobs fit with Spark ML (ALS, k-means); fitting is the only eager step. ``blocks`` is how many blocks of
+users and of movies ALS spreads its work over; raise it for large inputs.
 Split and training tables are written before fitting so that every model pass
 re-reads stored rows instead of re-parsing the raw lines.
 """
@@ -52,48 +53,55 @@ def ratings_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return train.unionByName(test)
 
 
-def recommender_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def recommender_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED, blocks: int = ops.BLOCKS
+) -> DataFrame:
     """User and movie factors of ALS (rank 10, 10 iterations, λ 0.06) fitted on the training side.
 
     Saves the model and the factor table.
     """
     out = out_dir or new_output_dir(spark, "recommender_fit")
     split = _split(spark, data_dir, out, seed)
-    model = ops.fit_recommender(split.where(F.col("side") == "train"), seed=seed)
+    model = ops.fit_recommender(split.where(F.col("side") == "train"), seed=seed, blocks=blocks)
     model.write().save(f"{out}/model")
     return write_table(ops.factors(model), f"{out}/factors")
 
 
-def rating_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def rating_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED, blocks: int = ops.BLOCKS
+) -> DataFrame:
     """Predicted rating of every test rating whose user and movie were seen in training."""
     out = out_dir or new_output_dir(spark, "rating_predictions")
     split = _split(spark, data_dir, out, seed)
-    model = ops.fit_recommender(split.where(F.col("side") == "train"), seed=seed)
+    model = ops.fit_recommender(split.where(F.col("side") == "train"), seed=seed, blocks=blocks)
     test = split.where(F.col("side") == "test").select("user_id", "movie_id", "rating")
     return write_table(ops.predict(model, test).select("user_id", "movie_id", "rating", "prediction"), f"{out}/predictions")
 
 
-def recommender_mse(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def recommender_mse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED, blocks: int = ops.BLOCKS
+) -> DataFrame:
     """Held-out mean squared error of ALS, with train, test and scored counts.
 
     Writes the one-row table and the report line ``Mean Squared Error = value``.
     """
     out = out_dir or new_output_dir(spark, "recommender_mse")
     split = _split(spark, data_dir, out, seed)
-    model = ops.fit_recommender(split.where(F.col("side") == "train"), seed=seed)
+    model = ops.fit_recommender(split.where(F.col("side") == "train"), seed=seed, blocks=blocks)
     table = write_table(ops.held_out_error(model, split), f"{out}/table")
     write_report(table, F.concat(F.lit("Mean Squared Error = "), text("mse")), f"{out}/report")
     return table
 
 
 def tune_recommender(
-    spark: SparkSession, data_dir: str, ranks: Sequence[int] = (5, 10, 20), regs: Sequence[float] = (0.02, 0.06, 0.2), seed: int = SEED
+    spark: SparkSession, data_dir: str, ranks: Sequence[int] = (5, 10, 20), regs: Sequence[float] = (0.02, 0.06, 0.2), seed: int = SEED,
+    blocks: int = ops.BLOCKS,
 ) -> DataFrame:
     """``(factors, regularisation, mse, best)``: the held-out error of every setting, the lowest marked."""
     split = _split(spark, data_dir, new_output_dir(spark, "tune_recommender"), seed)
     train = split.where(F.col("side") == "train")
     errors = {
-        (rank, reg): ops.held_out_error(ops.fit_recommender(train, rank=rank, reg=reg, seed=seed), split).first().mse
+        (rank, reg): ops.held_out_error(ops.fit_recommender(train, rank=rank, reg=reg, seed=seed, blocks=blocks), split).first().mse
         for rank in sorted(ranks) for reg in sorted(regs)
     }
     best = min(errors, key=lambda setting: (errors[setting] is None, errors[setting] or 0.0, setting))
@@ -101,6 +109,32 @@ def tune_recommender(
     return spark.createDataFrame(rows, "factors int, regularisation double, mse double, best boolean")
 
 
+def recommend_top_movies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, seed: int = SEED, blocks: int = ops.BLOCKS
+) -> DataFrame:
+    """For every user the ``k`` movies they haven't rated that ALS, fitted on all ratings, scores highest."""
+    out = out_dir or new_output_dir(spark, "recommend_top_movies")
+    ratings = write_table(_ratings(spark, data_dir), f"{out}/ratings")
+    model = ops.fit_recommender(ratings, seed=seed, blocks=blocks)
+    return write_table(ops.top_predicted(model, ratings, k), f"{out}/lists")
+
+
+def recommendation_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, seed: int = SEED, blocks: int = ops.BLOCKS
+) -> DataFrame:
+    """``(method, users, precision, recall, ndcg)``: how well the model's lists, and lists of the most-rated movies, hold what users like.
+
+    Lists are made from the training side of the ratings and judged by the other one.
+    """
+    out = out_dir or new_output_dir(spark, "recommendation_quality")
+    split = _split(spark, data_dir, out, seed)
+    train, test = (split.where(F.col("side") == side) for side in ("train", "test"))
+    model = ops.fit_recommender(train, seed=seed, blocks=blocks)
+    lists = {"model": ops.top_predicted(model, train, k), "popular": ops.top_popular(train, k)}
+    rows = [ops.list_quality(found, train, test, k).select(F.lit(name).alias("method"), "*") for name, found in lists.items()]
+    return write_table(rows[0].unionByName(rows[1]), f"{out}/quality")
+
+
 def latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """The current rating per (user, movie) and its number of lines, merged batch by batch into a keyed table.
 
