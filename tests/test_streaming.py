@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from agora.sources.posts import CHANGES_SCHEMA, POSTS_SCHEMA
 from agora.streaming import posts as streams
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, rows_of
 
@@ -15,6 +17,8 @@ CASES = [
     ("post_sentiment_stream", streams.POST_SENTIMENT_STREAM_DUCKDB),
     ("post_stream_archive", streams.POST_STREAM_ARCHIVE_DUCKDB),
     ("keyword_hourly_counts", streams.KEYWORD_HOURLY_COUNTS_DUCKDB),
+    ("trending_hashtags", streams.TRENDING_HASHTAGS_DUCKDB),
+    ("current_posts", streams.CURRENT_POSTS_DUCKDB),
 ]
 
 
@@ -103,3 +107,57 @@ def test_archive_keeps_posts_that_arrive_newest_first(spark):
             streams.start_post_archive(spark, source, out, available_now=True, max_files_per_trigger=1).awaitTermination()
     ids = sorted(r.post_id for r in streams.read_archive(spark, out).collect())
     assert ids == sorted(set(posts["post_id"].to_pylist()))
+
+
+def _shuffled_batches(name: str, batches: int, order: str, folder: str) -> list[str]:
+    """The table in ``batches`` files, newest rows first, each file also repeating rows of the one before."""
+    table = pq.read_table(os.path.join(data_dir("sf0.01"), f"{name}.parquet")).sort_by([(order, "descending")])
+    step, paths = table.num_rows // batches + 1, []
+    for i in range(batches):
+        paths.append(os.path.join(folder, f"{name}-{i}.parquet"))
+        pq.write_table(table.slice(max(0, i * step - 15), step + 15), paths[-1])
+    return paths
+
+
+def test_current_posts_in_any_order(spark):
+    """Changes come before their posts, batches repeat rows, and the stream restarts between them."""
+    staged = tempfile.mkdtemp(prefix="agora-staged-")
+    posts, changes = _shuffled_batches("posts", 4, "ts", staged), _shuffled_batches("post_changes", 4, "change_id", staged)
+    sources = [tempfile.mkdtemp(prefix="agora-source-") for _ in range(2)]
+    out = os.path.join(tempfile.mkdtemp(prefix="agora-stream-"), "job")
+    for arriving in (changes[2:] + posts[3:], changes[:1] + posts[:1], posts[1:3] + changes[1:2]):
+        for path in arriving:
+            os.link(path, os.path.join(sources["changes" in os.path.basename(path)], os.path.basename(path)))
+        streams.start_current_posts(spark, *sources, out, available_now=True, max_files_per_trigger=1).awaitTermination()
+    want = duck_rows(duck(data_dir("sf0.01")), streams.CURRENT_POSTS_DUCKDB)
+    assert_same_rows(rows_of(streams.read_current_posts(spark, out)), want)
+
+
+def test_current_posts_by_hand(spark, out_dir):
+    """Made-up posts: one edited twice, one emptied, one deleted before an edit, one deleted before it came, and a foreign kind."""
+    day = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    posts = [(i, day, "u", "en", f"text {i}", ["a"], None) for i in (1, 2, 3, 4, 5, 1)]
+    changes = [
+        (12, 1, day, "edit", "second", ["b"]), (11, 1, day, "edit", "first", None), (13, 2, day, "edit", None, None),
+        (14, 3, day, "delete", None, None), (15, 3, day, "edit", "late", []), (16, 9, day, "edit", "nowhere", []),
+        (17, 4, day, "hide", "x", []), (12, 1, day, "edit", "second", ["b"]),
+    ]
+    spark.createDataFrame(posts, POSTS_SCHEMA).write.parquet(f"{out_dir}/posts.parquet")
+    spark.createDataFrame(changes, CHANGES_SCHEMA).write.parquet(f"{out_dir}/post_changes.parquet")
+    got = {r.post_id: (r.text, r.hashtags, r.edits, r.edited_at is None) for r in streams.current_posts(spark, out_dir).collect()}
+    assert got == {
+        1: ("second", ["b"], 2, False), 2: (None, None, 1, False), 4: ("text 4", ["a"], 0, True), 5: ("text 5", ["a"], 0, True)
+    }
+
+
+def test_late_posts_revise_their_hour_and_the_next(spark):
+    """Files are fed newest first, with a restart."""
+    staged = _shuffled_batches("posts", 5, "ts", tempfile.mkdtemp(prefix="agora-staged-"))
+    source = tempfile.mkdtemp(prefix="agora-source-")
+    out = os.path.join(tempfile.mkdtemp(prefix="agora-stream-"), "job")
+    for arriving in (staged[:3], staged[3:]):
+        for path in arriving:
+            os.link(path, os.path.join(source, os.path.basename(path)))
+        streams.start_hashtag_hourly_counts(spark, source, out, available_now=True, max_files_per_trigger=1).awaitTermination()
+    want = duck_rows(duck(data_dir("sf0.01")), streams.TRENDING_HASHTAGS_DUCKDB)
+    assert_same_rows(rows_of(streams.rising_hashtags(spark, out)), want)
