@@ -51,9 +51,13 @@ SWITCH = 20.0
 PART = 1 << 20
 
 
+#: Added to the script of a combining mark.
+MARK = 1 << 7
+
+
 @cache
 def _letters() -> np.ndarray:
-    """For every code point: 0 if it is no letter or mark, else 1 + the number of its script."""
+    """For every code point: 0 if it is no letter or mark, else 1 + the number of its script, and ``MARK`` for a mark."""
     table = np.zeros(0x110000, np.uint8)
     for point in range(0x41, 0x32000):
         if unicodedata.category(chr(point))[0] in "LM":
@@ -61,9 +65,25 @@ def _letters() -> np.ndarray:
     for i, ranges in enumerate(SCRIPTS.values()):
         for first, last in ranges:
             table[first:last + 1][table[first:last + 1] > 0] = i + 1
+    for point in np.flatnonzero(table).tolist():
+        if unicodedata.category(chr(point))[0] == "M":
+            table[point] |= MARK
     return table
 
 
+def _scripts_of(points: np.ndarray) -> np.ndarray:
+    """The script of each letter, and of the marks behind letters; 0 for all else, such as the marks of an emoji."""
+    letters = _letters()[points]
+    marks = letters >= MARK
+    if marks.any():
+        places = np.arange(len(points))
+        letter = np.maximum.accumulate(np.where((letters > 0) & ~marks, places, -1))
+        other = np.maximum.accumulate(np.where(letters == 0, places, -1))
+        letters[marks & (letter <= other)] = 0
+        letters &= MARK - 1
+    return letters
+
+
 def _cells(points: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cells of the pair that ends and the triple that is centred at each code point; others than letters are alike."""
     p = points * (letters > 0)
@@ -91,7 +111,7 @@ class Model:
     def words(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word in the lower-cased text, and its scores by language."""
         points = _points(text)
-        letters = _letters()[points]
+        letters = _scripts_of(points)
         edges = np.flatnonzero(np.diff(np.concatenate([[0], letters > 0, [0]])))
         starts, ends = edges[::2], edges[1::2]
         scores = np.zeros((len(starts), len(self.languages)), np.float32)
@@ -174,7 +194,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sampl
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
                 points = _points(text.as_py())
-                letters = _letters()[points]
+                letters = _scripts_of(points)
                 scripts[number[lang]] += np.bincount(letters, minlength=scripts.shape[1])
                 for found in _cells(points, letters):
                     cells[number[lang]] += np.bincount(found[letters > 0], minlength=CELLS)

@@ -47,7 +47,7 @@ RAW = "script|style|textarea|xmp"
 MARKS = frozenset(["article", "main"])
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>|<[a-z/!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>|<[a-z/!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 #: Letters and punctuation of scripts that put no spaces between words: Thai to Burmese, Khmer, kana, Chinese.
@@ -72,8 +72,8 @@ def word_count(text: str) -> int:
     return len((UNSPACED.sub(" ", text) if letters else text).split()) + (letters + 1) // 2
 
 
-def _aside(name: str, attributes: str) -> bool:
-    if name in ASIDE:
+def _aside(name: str, attributes: str, marked: bool) -> bool:
+    if name in ASIDE and not (marked and name == "header"):  # the main text's own header has its headline
         return True
     if not attributes or name in ("html", "body") or name in MARKS:
         return False
@@ -124,7 +124,7 @@ def pieces(page: str) -> tuple[list[tuple[str, str, str, int, bool]], list[int]]
                 block = name if name in BLOCKS and name not in MARKS else block
                 if name in HIDDEN:
                     aside = -1
-                elif aside >= 0 and _aside(name, found[4]):
+                elif aside >= 0 and _aside(name, found[4], marked):
                     outer.append(aside)
                     aside = len(outer) - 1
                 stack.append((name, block, link or name == "a", aside, marked or name in MARKS))

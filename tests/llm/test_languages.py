@@ -26,7 +26,7 @@ def learned(spark):
 def test_held_out_and_odd_texts(spark):
     model = learned(spark)
     texts = [(text(lang, i, 12), lang) for lang in WORDS for i in range(100, 130)]
-    odd = [(None, "und"), ("", "und"), ("123 -- !?", "und"), (text("de", 1, 100_000), "de")]
+    odd = [(None, "und"), ("", "und"), ("123 -- !?", "und"), ("\u2764\ufe0f \u0301 1\u0301", "und"), ("\u2764\ufe0fthe river", "en"), (text("de", 1, 100_000), "de")]
     docs = spark.createDataFrame(texts + odd, "text string, expected string")
     found = docs.select("expected", languages.language_column(F.col("text"), model).alias("f")).select("expected", "f.*").collect()
     assert all(r.lang == r.expected and 0 <= r.score <= 1 for r in found)

@@ -52,3 +52,14 @@ def test_paragraphs_in_scripts_without_spaces(spark):
     # One costly pair of tags inside the text does not cut off the rest.
     assert page_text.main_text(rows[0], {"tag p": -4.0, "tag div": -0.1}) == expected[0]
     assert [page_text.word_count(t) for t in ("", "two words", "été à", "한국어 단어", "用Spark写", "中文")] == [0, 2, 2, 2, 2, 1]
+
+
+def test_names_that_begin_like_a_script_and_the_header_of_an_article():
+    """Only an article's own header has its headline."""
+    prose = "Plain words of the story go on and on here. " * 5
+    page = (
+        f"<body><header><h1>The site</h1></header><article><header><h1>A long river</h1></header><style-guide>x</style-guide>"
+        f"<p>{prose}</p><script>hidden()</script ><style >p {{}}</style><p>{prose}</p></article></body>"
+    )
+    lines = page_text.main_text(page, {"tag style-guide": -0.1}).split("\n")
+    assert lines[0] == "A long river" and lines[-1] == prose.strip() and "hidden" not in "".join(lines) and "The site" not in lines
