@@ -251,3 +251,34 @@ def city_category_ratings(places: DataFrame, listings: DataFrame, reviews: DataF
         F.count("*").alias("businesses"), F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
         F.try_divide(F.sum("stars"), F.sum("reviews")).alias("mean_stars"),
     ).drop("total")
+
+
+def fair_ratings(reviews: DataFrame, pull: float = 5.0, accuracy: float = 1e-5) -> DataFrame:
+    """``(business_id, n_reviews, mean_stars, fair_stars)``: a business's stars without its reviewers' harshness or generosity.
+
+    Stars are taken as the overall mean plus an offset of the user and one of the business. The offsets fit the reviews best
+    in least squares, ``pull`` times each one's square counted in, so few reviews move an offset little. Users' and
+    businesses' offsets are found in turn from each other until none changes by more than ``accuracy``. ``reviews`` should hold
+    each review once; they are summed per user and business first.
+    """
+    out = new_output_dir(reviews.sparkSession, "fair-ratings")
+    sums = write_table(reviews.groupBy("user_id", "bid").agg(F.count("*").alias("n"), F.sum("stars").alias("stars")), f"{out}/sums")
+    mean = sums.agg(F.try_divide(F.sum("stars"), F.sum("n"))).first()[0] or 0.0
+
+    def offsets(of: str, others: DataFrame | None, by: str) -> DataFrame:
+        """What the reviews of each ``of`` leave unexplained by the offsets of ``by``, pulled towards 0."""
+        rest = F.col("stars") - F.col("n") * mean
+        rows = sums.withColumn("rest", rest) if others is None else sums.join(others, by).withColumn("rest", rest - F.col("n") * F.col("offset"))
+        return rows.groupBy(of).agg((F.sum("rest") / (F.sum("n") + pull)).alias("offset"))
+
+    businesses, step = write_table(offsets("bid", None, ""), f"{out}/0"), 0
+    while True:
+        step += 1
+        users = write_table(offsets("user_id", businesses, "bid"), f"{out}/{step}-users")
+        new = write_table(offsets("bid", users, "user_id"), f"{out}/{step}")
+        change = new.join(businesses.withColumnRenamed("offset", "old"), "bid").agg(F.max(F.abs(F.col("offset") - F.col("old")))).first()[0]
+        businesses = new
+        if change is None or change <= accuracy:
+            break
+    stats = sums.groupBy("bid").agg(F.sum("n").alias("n_reviews"), (F.sum("stars") / F.sum("n")).alias("mean_stars"))
+    return _as_output(stats.join(businesses, "bid").select("bid", "n_reviews", "mean_stars", (F.col("offset") + mean).alias("fair_stars")))

@@ -97,6 +97,11 @@ def friend_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return graph.friend_recommendations(_adjacency(spark, data_dir), k)
 
 
+def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's influence: being listed by influential users counts for more."""
+    return graph.influence(_adjacency(spark, data_dir))
+
+
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(uid, component, size)``: the smallest id that any chain of friendships reaches from each user.
 

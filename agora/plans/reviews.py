@@ -196,6 +196,11 @@ def top_reviewed_businesses_by_city(spark: SparkSession, data_dir: str, k: int =
     return ops.top_reviewed_by_city(places, _business(spark, data_dir), reviews, k)
 
 
+def fair_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business's stars with its reviewers' harshness or generosity taken out."""
+    return ops.fair_ratings(_distinct_reviews(spark, data_dir))
+
+
 def also_reviewed_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every reviewed business the k others that most of its reviewers also reviewed."""
     return ops.also_reviewed(_reviews(spark, data_dir, numeric_stars=False), k)
