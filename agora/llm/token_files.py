@@ -39,7 +39,7 @@ KNOWN_WORDS = 250_000
 #: ASCII punctuation behind a Latin letter, where every word ends. (Not behind İ: its lower case ends in a mark.)
 AFTER_LETTER = r"([A-Za-zÀ-ÖØ-öø-įı-ɏ])([!-/:-@\[-`{-~])"
 
-FILES = "first long, ids array<long>, ends array<long>, base int, rules binary, lengths binary, symbols binary"
+FILES = "part int, place int, ids array<long>, ends array<long>, base int, rules binary, lengths binary, symbols binary"
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -48,15 +48,15 @@ def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 @cache
-def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, bool, dict[str, bytes]]:
-    """The tokenizer, which ids end a word, whether case matters, and the ids of the words that it has encoded."""
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, bool, list[dict[str, bytes]]]:
+    """The tokenizer, which ids end a word, whether case matters, and the ids of words used lately and before."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     suffix = json.loads(definition)["model"].get("end_of_word_suffix")
     ends = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     if suffix:
         ends[[id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-    return tokenizer, ends, tokenizer.encode("A").ids != tokenizer.encode("a").ids, {}
+    return tokenizer, ends, tokenizer.encode("A").ids != tokenizer.encode("a").ids, [{}, {}]
 
 
 def _learn(tokenizer: Tokenizer, ends: np.ndarray, known: dict[str, bytes], words: set[str]) -> None:
@@ -78,16 +78,19 @@ def encode(texts: pa.Array, definition: str, end: int = END) -> list[np.ndarray]
 
     The tokenizer must be one that encodes words and punctuation apart and leaves white space out.
     """
-    tokenizer, ends, case, known = _tokenizer(definition)
+    tokenizer, ends, case, memory = _tokenizer(definition)
     column = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
     # Only A-Z: other letters are left to the tokenizer's own rules.
     column = column if case else pc.ascii_lower(column)
     split = pc.split_pattern(pc.replace_substring_regex(column, AFTER_LETTER, r"\1 \2"), " ")
     words = split.flatten().dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    _learn(tokenizer, ends, known, set(distinct).difference(known))
+    if len(memory[0]) > KNOWN_WORDS // 2:
+        memory[:] = {}, memory[0]
+    known, before = memory
+    missing = set(distinct).difference(known)
+    known.update({word: before[word] for word in missing.intersection(before)})
+    _learn(tokenizer, ends, known, missing.difference(before))
     found = [known[word] for word in distinct]
     every = np.frombuffer(b"".join(found), np.uint32)
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -104,25 +107,27 @@ def compress(ids: np.ndarray, least: int = LEAST) -> tuple[int, np.ndarray, np.n
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
     lengths, top = [np.ones(base, np.uint32)], base
-    while len(symbols) > 1:
-        left, right = symbols[:-1], symbols[1:]
+    # Places of pairs that are still to be counted: all, then those with a new symbol and those that had no cell.
+    places = np.arange(max(0, len(symbols) - 1))
+    while len(places):
+        left, right = symbols[places], symbols[places + 1]
         cells = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - CELL_BITS)
         pairs = left.astype(np.uint64) << np.uint64(32) | right
         chosen = np.zeros(1 << CELL_BITS, np.uint64)
         chosen[cells] = pairs
         fits = chosen[cells] == pairs
         counts = np.bincount(cells[fits], minlength=1 << CELL_BITS)
-        at = np.flatnonzero(fits & (counts[cells] >= least))
-        if not len(at):
-            break
+        often = fits & (counts[cells] >= least)
+        at = np.flatnonzero(often)
         # Of pairs that overlap, every other one is taken, from the left.
-        runs = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        runs = np.flatnonzero(np.diff(places[at], prepend=-2) != 1)
         at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(runs, append=len(at)))) % 2 == 0]
         used = np.bincount(cells[at], minlength=1 << CELL_BITS)
         frequent = np.flatnonzero(used >= least)
         at = at[used[cells[at]] >= least]
         if not len(at):
-            break
+            places = places[~fits]
+            continue
         number = np.zeros(1 << CELL_BITS, np.uint32)
         number[frequent] = top + np.arange(len(frequent), dtype=np.uint32)
         made = np.stack([chosen[frequent] >> np.uint64(32), chosen[frequent] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
@@ -130,14 +135,32 @@ def compress(ids: np.ndarray, least: int = LEAST) -> tuple[int, np.ndarray, np.n
         lengths = [every, every[made].sum(1, dtype=np.uint32)]
         rules.append(made)
         top += len(frequent)
-        symbols = symbols.copy()
-        symbols[at] = number[cells[at]]
-        symbols = np.delete(symbols, at + 1)
+        taken = places[at]
+        symbols[taken] = number[cells[at]]
+        open_ = np.zeros(len(symbols), bool)
+        open_[places[~fits | often]] = open_[taken] = True
+        open_[taken[taken > 0] - 1] = True
+        kept = np.ones(len(symbols), bool)
+        kept[taken + 1] = False
+        symbols, open_ = symbols[kept], open_[kept]
+        places = np.flatnonzero(open_[:-1])
     return base, np.concatenate(rules), np.concatenate(lengths)[base:], symbols
 
 
+def _expanded(base: int, rules: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``ids`` with every new symbol replaced by its pair, until none is left."""
+    while (new := ids >= base).any():
+        places = np.cumsum(new + 1) - (new + 1)
+        wider = np.empty(len(ids) + int(new.sum()), np.uint32)
+        wider[places] = ids
+        pairs = rules[ids[new] - base]
+        wider[places[new]], wider[places[new] + 1] = pairs[:, 0], pairs[:, 1]
+        ids = wider
+    return ids
+
+
 def expand(base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The ids from ``start`` to ``stop``, by expanding only the symbols that hold them."""
+    """The ids from ``start`` to ``stop``, by expanding only the symbols that hold them, each different one once."""
     sizes = np.ones(len(symbols), np.int64)
     new = symbols >= base
     sizes[new] = lengths[symbols[new] - base]
@@ -145,48 +168,52 @@ def expand(base: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarra
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[first - 1]) if first else 0
-    ids = symbols[first:last]
-    while (new := ids >= base).any():
-        places = np.cumsum(new + 1) - (new + 1)
-        wider = np.empty(len(ids) + int(new.sum()), np.uint32)
-        wider[places] = ids
-        pairs = rules[ids[new] - base]
-        wider[places[new]], wider[places[new] + 1] = pairs[:, 0], pairs[:, 1]
-        ids = wider
-    return ids[start - skipped:stop - skipped]
+    ids, sizes, new = symbols[first:last], sizes[first:last], new[first:last]
+    used = np.zeros(len(rules), bool)
+    used[ids[new] - base] = True
+    numbers = np.flatnonzero(used)
+    # Every id that is its own symbol, then what each used rule stands for.
+    found = np.concatenate([np.arange(base, dtype=np.uint32), _expanded(base, rules, (numbers + base).astype(np.uint32))])
+    begins = np.arange(base + len(rules))
+    begins[base + numbers] = base + np.cumsum(lengths[numbers], dtype=np.int64) - lengths[numbers]
+    every = found[np.arange(int(sizes.sum())) + np.repeat(begins[ids] - (np.cumsum(sizes) - sizes), sizes)]
+    return every[start - skipped:stop - skipped]
 
 
 def write(docs: DataFrame, tokenizer: Broadcast, path: str, id_col: str = "doc_id", text_col: str = "text", shard: int = SHARD) -> None:
-    """Write the ids of all documents, in ascending order of their id, to new token files at ``path``."""
+    """Write the ids of all documents, in ascending order of their id, to new token files at ``path``.
+
+    A null text counts as empty. Rows that repeat an id are all written, one behind the other in no certain order.
+    """
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = numbered_ranges(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", count)
-    rows = rows.repartitionById(count, F.col("part")).sortWithinPartitions("part", "id").select("id", "text")
+    rows = rows.repartitionById(count, F.col("part")).sortWithinPartitions("part", "id").select("part", "id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, tokens, size = [], [], 0
+        ids, tokens, size, at, place = [], [], 0, None, 0
 
         def row() -> pa.RecordBatch:
             base, rules, lengths, symbols = compress(np.concatenate(tokens))
             return pa.RecordBatch.from_pylist([{
-                "first": ids[0], "ids": ids, "ends": np.cumsum([len(t) for t in tokens]).tolist(), "base": base,
+                "part": at, "place": place, "ids": ids, "ends": np.cumsum([len(t) for t in tokens]).tolist(), "base": base,
                 "rules": rules.tobytes(), "lengths": lengths.tobytes(), "symbols": symbols.tobytes(),
             }], schema)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                for id_, found in zip(part.column(0).to_pylist(), encode(part.column(1), tokenizer.value)):
-                    if tokens and size + len(found) > shard:
+            for start in range(0, batch.num_rows, 500):
+                few = batch.slice(start, 500)
+                for part, id_, found in zip(few.column(0).to_pylist(), few.column(1).to_pylist(), encode(few.column(2), tokenizer.value)):
+                    if tokens and (size + len(found) > shard or part != at):
                         yield row()
-                        ids, tokens, size = [], [], 0
-                    size += len(found)
+                        ids, tokens, size, place = [], [], 0, place + 1
+                    size, at = size + len(found), part
                     ids.append(id_)
                     tokens.append(found)
         if tokens:
             yield row()
 
     schema = pa.schema([
-        ("first", pa.int64()), ("ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("base", pa.int32()),
+        ("part", pa.int32()), ("place", pa.int32()), ("ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("base", pa.int32()),
         ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary()),
     ])
     rows.mapInArrow(pack, FILES).write.mode("errorifexists").parquet(path)
@@ -198,9 +225,12 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     ``tokens`` holds the document's ids, its end id included, as little-endian unsigned 32-bit integers.
     """
     shards = spark.read.parquet(path)
-    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("first", F.element_at("ends", -1).alias("total"))
-    starts = starts.select(F.col("first").alias("shard"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
+    # Shards are summed up within their range of ids, and the ranges, of which there are only so many, one after another.
+    totals = shards.select("part", "place", F.element_at("ends", -1).alias("total"))
+    inside = F.sum("total").over(Window.partitionBy("part").orderBy("place")) - F.col("total")
+    ranges = totals.groupBy("part").agg(F.sum("total").alias("whole"))
+    ranges = ranges.select("part", (F.sum("whole").over(Window.orderBy("part")) - F.col("whole")).alias("before"))
+    starts = totals.withColumn("inside", inside).join(ranges, "part").select("part", "place", (F.col("inside") + F.col("before")).alias("offset"))
     # Stored, so that the planner knows how small it is and leaves the shards where they are.
     starts = write_table(starts, new_output_dir(spark, "shard-starts"))
 
@@ -218,5 +248,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([tokens[a:b].tobytes() for a, b in zip(starts, row["ends"])], pa.binary()),
                 ], ["id", "start", "tokens"])
 
-    rows = shards.join(starts, shards["first"] == starts["shard"])
+    rows = shards.join(starts, ["part", "place"])
     return rows.mapInArrow(unpack, "id long, start long, tokens binary")

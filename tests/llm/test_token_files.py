@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from agora.llm import token_files
@@ -24,6 +25,14 @@ def test_files_hold_the_ids_of_odd_documents(spark, out_dir):
         start += len(expected)
 
 
+def test_rows_that_repeat_an_id_across_shards(spark, out_dir):
+    docs = documents(spark, ["one two three four five six seven"] * 6 + ["end"]).withColumn("doc_id", F.least("doc_id", F.lit(5)))
+    token_files.write(docs, token_files.read_tokenizer(spark, f"file://{TOKENIZER}"), out_dir, shard=10)
+    rows = sorted((r.start, r.id, len(r.tokens) // 4) for r in token_files.read(spark, out_dir).collect())
+    assert [r[1] for r in rows] == [0, 1, 2, 3, 4, 5, 5] and sorted(r[2] for r in rows) == [2] + [8] * 6
+    assert [r[0] for r in rows] == np.cumsum([0, *(r[2] for r in rows[:-1])]).tolist()
+
+
 def test_no_documents(spark, out_dir):
     token_files.write(documents(spark, []), token_files.read_tokenizer(spark, f"file://{TOKENIZER}"), out_dir)
     assert token_files.read(spark, out_dir).collect() == []
