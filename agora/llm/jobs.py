@@ -63,7 +63,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "agora") -> DataFrame:
     """All documents with the personal data in their text replaced; give ``key`` a secret of your own."""
-    return _read(spark, data_dir, "documents").withColumn("text", pseudonyms.pseudonymised(F.col("text"), key))
+    docs = _read(spark, data_dir, "documents").withColumn("text", pseudonyms.pseudonymised(F.col("text"), key))
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,16 @@ PHONE = (
     r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"
 )
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"
-CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])|[0-9]{13,19}(?![\p{L}\p{N}])"
+CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![0-9])|[0-9]{13,19}(?![\p{L}\p{N}])"
+ACCOUNT = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
 DOT_DATE = r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?![0-9])"
 US_DATE = r"[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9])"
-FINDS = "|".join([EMAIL, SECRET, ADDRESS, PHONE, SOCIAL, CARD, ISO_DATE, DOT_DATE, US_DATE])
+OTHERS = "|".join([SECRET, ACCOUNT, ADDRESS, PHONE, SOCIAL, CARD, ISO_DATE, DOT_DATE, US_DATE])
+#: An underscore may stand before an e-mail address, as emphasis.
+FINDS = rf"(?<![\p{{L}}\p{{N}}]){EMAIL}|{ALONE}(?:{OTHERS})"
+#: Country codes of phone numbers, none of which begins another.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 
 ROUNDS = 10
 #: Dates are permuted among the days from this one on. 28 years always have 10,227 days between 1901 and
@@ -96,6 +101,32 @@ def _card(found: Column, digits: Column, tweak: Column) -> Column:
     return _refilled(found, whole)
 
 
+def _remainder(account: Column) -> Column:
+    """The number modulo 97 that a bank account's letters (A is 10) and digits make, country and check digits last."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+
+    def add(sum_: Column, char: Column) -> Column:
+        digit = char.between("0", "9")
+        return F.when(digit, sum_ * 10 + F.ascii(char) - 48).otherwise(sum_ * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(moved, ""), F.lit(0), add)
+
+
+def _account(found: Column, tweak: Column) -> Column:
+    """A valid international account number of the same country and form; one with wrong check digits stays."""
+
+    def changed(account: Column) -> Column:
+        body = F.substring(account, F.lit(5), F.length(account))
+        new = _refilled(body, _permuted_digits(F.regexp_replace(body, "[^0-9]", ""), F.concat_ws("|", tweak, F.regexp_replace(account, "[0-9]", "0"))))
+        country = F.substring(account, 1, 2)
+        return _let(new, lambda b: F.concat(F.lpad((98 - _remainder(F.concat(country, F.lit("00"), b))).cast("string"), 2, "0"), b))
+
+    return _let(F.replace(found, F.lit(" "), F.lit("")), lambda account: F.when(
+        (_remainder(account) == 1) & account.rlike("[0-9]{2}.*[0-9].*[0-9]"),
+        _refilled(found, F.regexp_replace(changed(account), "[^0-9]", "")),
+    ).otherwise(found))
+
+
 def _date(found: Column, form: str, tweak: Column) -> Column:
     """Another day in the same notation; what is no day of the calendar between 1904 and 2099 stays."""
     day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
@@ -128,14 +159,15 @@ def _pseudonym(found: Column, key: Column) -> Column:
         _feistel(F.get(b, F.lit(0)) * 256 + F.get(b, F.lit(1)), F.get(b, F.lit(2)) * 256 + F.get(b, F.lit(3)), sizes, tweak("address")),
         lambda p: F.concat_ws(".", *[x.cast("string") for half in (p["a"], p["b"]) for x in ((half / 256).cast("long"), half % 256)]),
     ))
-    code = F.when(found.startswith("+"), F.length(F.regexp_extract(found, r"^\+([0-9]+)", 1))).otherwise(0)
-    code = F.least(code, F.length(digits) - 7)
+    # By the digits alone, so that all notations of a number get the same pseudonym.
+    code = F.when(found.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(0)
     phone = _refilled(found, F.concat(
         F.substring(digits, F.lit(1), code), _permuted_digits(F.substring(digits, code + 1, F.length(digits)), tweak("phone"))
     ))
     return (
         F.when(found.contains("@"), email)
         .when(is_a(CARD), F.when(F.call_function("luhn_check", digits), _card(found, digits, tweak("card"))).otherwise(found))
+        .when(is_a(ACCOUNT), _account(found, tweak("account")))
         .when(is_a(SECRET), F.when(found.rlike("[A-F]"), F.upper(secret)).otherwise(secret))
         .when(is_a(ADDRESS), address)
         .when(is_a(ISO_DATE), _date(found, "yyyy-MM-dd", tweak("date")))
@@ -153,10 +185,10 @@ def pseudonymised(text: Column, key: str) -> Column:
     Numbers that fail their check, such as long ones without a valid check digit, are left alone. A date with
     slashes is read month first. Keep ``key`` secret and the same for all runs whose documents are to stay linked.
     """
-    pattern = F.lit(f"{ALONE}(?:{FINDS})")
-    cut = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, f"{ALONE}(?:{FINDS})", -1).alias("rest"))
+    pattern = F.lit(FINDS)
+    cut = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"), F.split(text, FINDS, -1).alias("rest"))
     mended = _let(cut, lambda c: F.concat(
         F.get(c["rest"], F.lit(0)),
         F.array_join(F.transform(c["found"], lambda f, i: F.concat(_pseudonym(f, F.lit(key)), F.get(c["rest"], i + 1))), ""),
     ))
-    return F.when(text.rlike(f"{ALONE}(?:{FINDS})"), mended).otherwise(text)
+    return F.when(text.rlike(FINDS), mended).otherwise(text)

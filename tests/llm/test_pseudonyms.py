@@ -41,6 +41,27 @@ def test_formats_stay_and_values_go(spark):
     assert changed(spark, TEXTS) == new != changed(spark, TEXTS, "other")
 
 
+def test_notations_of_one_number_stay_linked(spark):
+    """Also a card in groups of 4, 6 and 5 digits, and addresses in emphasis."""
+    phones = changed(spark, ["+14155551234", "+1 415 555 1234", "+1 (415) 555-1234", "+442071234567", "+44 20 7123 4567"])
+    digits = [re.sub(r"\D", "", phone) for phone in phones]
+    assert digits[0] == digits[1] == digits[2] != "14155551234" and digits[3] == digits[4] != "442071234567"
+    assert digits[0][0] == "1" and digits[3][:2] == "44"
+    card, mail, named = changed(spark, ["3782 822463 10005", "_joe@example.org_", "first_last@example.org"])
+    assert re.fullmatch(r"\d{4} \d{6} \d{5}", card) and valid(card) and card != "3782 822463 10005"
+    assert re.fullmatch(r"_u[0-9a-f]{16}@example\.com_", mail) and re.fullmatch(r"u[0-9a-f]{16}@example\.com", named)
+
+
+def test_bank_accounts(spark):
+    """Documentation examples of account numbers; the last one has wrong check digits."""
+    texts = ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000.", "GB83WEST12345698765432"]
+    spaced, plain, german, wrong = changed(spark, texts)
+    assert spaced.replace(" ", "") == plain != texts[1] and wrong == texts[3] and len(spaced) == len(texts[0])
+    for account in (plain, german[:-1]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert plain[:2] == "GB" and plain[4:8] == "WEST" and re.fullmatch(r"DE\d{20}\.", german) and german != texts[2]
+
+
 def test_numbers_are_permuted(spark):
     """Every value gets a pseudonym of its own."""
     dates = spark.range(20_000).select(F.date_add(F.lit("1950-01-01"), F.col("id").cast("int")).cast("string").alias("text"))
