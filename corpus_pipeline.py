@@ -39,20 +39,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by pseudonyms of the same format."""
-    text = pseudonyms.pseudonymised(F.col("text"), "agora")
+    """Replace personal data in the texts by pseudonyms of the same format; a null text stays null.
+
+    The session's setting ``agora.pseudonym.key`` is the key. Set it to a secret: whoever knows it can undo the pseudonyms.
+    """
+    text = pseudonyms.pseudonymised(F.col("text"), spark.conf.get("agora.pseudonym.key", "agora"))
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source has its share of the words."""
+    """Repeat or leave out documents so that every source has its share of the words.
+
+    A null source is a source of its own, and a null text has no words. Rows that repeat an id are taken equally often.
+    """
     copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     copies = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies")))).alias("taken")
     return docs.alias("docs").join(copies, F.col("docs.doc_id") == F.col("taken.doc_id")).select("docs.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document."""
+    """The token ids of every document, repeated rows included; a null text has none."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken", None))
     return byte_bpe.encode_documents(docs, ranks).withColumn("n_tokens", F.size("ids"))
 
