@@ -1,20 +1,19 @@
 """Mix sources to target weights by entropy balancing.
 
-Every document gets a rate at which its words go into the mix. Among all rates that meet the
-targets, those are taken that change the corpus least, in relative entropy counted by word. They are
-exponentials of one multiplier for each source, the minimum of a convex dual, which Newton's
-method finds; each step sums over the documents on the cluster. Rates are then rounded to whole
-copies, so that within every source the rounding errors cancel.
+Every document gets a rate at which it goes into the mix. Among all rates that give every source its target of words,
+those are taken that change the corpus least, in relative entropy counted by document. They are exponentials of a
+multiplier of the source times the document's length, up to the most copies allowed. The multipliers are the minimum of a convex
+dual, which Newton's method finds for all sources at once; each step sums over the lengths of all documents on the
+cluster. Rates are then rounded to whole copies, so that within every source the rounding errors cancel.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.session import new_output_dir
@@ -24,11 +23,10 @@ from agora.sources.sinks import write_table
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No document is taken more often.
 MOST_COPIES = 3
-#: Sources have their statistics on the driver.
-MOST_SOURCES = 100_000
 #: Documents that are rounded together.
 GROUP = 10_000
-TOLERANCE = 1e-9
+#: How near, as a part of its target, the words of a source come before rounding.
+TOLERANCE = 1e-6
 
 
 def words(text: Column) -> Column:
@@ -36,57 +34,74 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def targets(sizes: Sequence[int], weights: Sequence[float] = WEIGHTS, most: float = MOST_COPIES) -> list[float]:
-    """Share the sum of ``sizes`` by weight; what exceeds ``most`` times a source's size goes to the others."""
-    shares = np.resize(np.array(weights, float), len(sizes))
-    limits = most * np.array(sizes, float)
-    result, free = np.zeros(len(sizes)), np.ones(len(sizes), bool)
-    left = float(sum(sizes))
-    while free.any():
-        result[free] = left * shares[free] / shares[free].sum()
-        over = free & (result > limits)
-        if not over.any():
-            break
-        result[over] = limits[over]
-        left -= limits[over].sum()
-        free &= ~over
-    return result.tolist()
-
-
-def _multipliers(rows: DataFrame, wanted: list[float], sizes: list[int]) -> np.ndarray:
-    """The dual's minimum: ``exp`` of it times a source's words is what the source should give."""
-    dual = np.zeros(len(wanted))
-    goal = np.array(wanted)
-    live = np.flatnonzero((goal > 0) & (np.array(sizes) > 0))
-    for _ in range(200):
-        rates = F.array(*[F.lit(float(x)) for x in np.exp(dual)])
-        sums = rows.groupBy("source").agg(F.sum(F.col("size") * F.get(rates, F.col("source"))).alias("words")).collect()
-        got = np.zeros(len(wanted))
-        for source, total in sums:
-            got[source] = total
-        # The gradient is what is missing; the Hessian is diagonal and holds what there is.
-        step = (goal[live] - got[live]) / got[live]
-        dual[live] += np.minimum(step, 1.0)
-        if not len(live) or np.abs(step).max() < TOLERANCE:
-            return dual
-    raise RuntimeError("the rates did not settle")
-
-
-def _copies(rates: np.ndarray):
-    def rounded(rows: pd.DataFrame) -> pd.DataFrame:
-        """Long documents first: each makes up for the words that those before it gave too many or too few."""
-        rows = rows.sort_values(["size", "id"], ascending=[False, True], kind="stable")
-        rate = float(rates[rows["source"].iloc[0]])
-        whole = math.floor(rate + 1e-6)
-        part, owed, copies = max(0.0, rate - whole), 0.0, []
-        for size in rows["size"].tolist():
-            owed += part * size
-            more = part > 1e-6 and 2 * owed >= size
-            owed -= size * more
-            copies.append(whole + more)
-        return rows.assign(copies=copies)[["id", "source", "size", "copies"]]
-
-    return rounded
+def with_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
+    """``sources`` with ``target``: the sum of ``source_size`` shared by weight, none above ``most`` times its own size.
+
+    What exceeds that goes to the others by weight. Weights are dealt in the order of ``source``, a number from 0.
+    """
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("source") % len(weights)).cast("int"))
+    weighted = sources.withColumn("weight", weight).withColumn("limit", F.col("source_size") * float(most))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    # Each source gets its weight times one level, or its limit; the level rises as sources reach theirs.
+    level, full = -1.0, F.col("limit") <= F.col("weight") * F.lit(0.0)
+    while True:
+        given, open_ = weighted.agg(F.sum(F.when(full, F.col("limit")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
+        new = (total - given) / open_ if open_ else level
+        if new <= level or not open_:
+            return weighted.withColumn("target", F.when(full, F.col("limit")).otherwise(F.col("weight") * max(level, 0.0))).drop("weight", "limit")
+        level = new
+        full = F.col("limit") <= F.col("weight") * F.lit(level)
+
+
+def _rate(dual: Column, length: Column, most: float) -> Column:
+    """``exp(dual * length)``, ``most`` at most."""
+    return F.exp(F.least(dual * length, F.lit(float(np.log(most)))))
+
+
+def with_multipliers(sources: DataFrame, lengths: DataFrame, out: str, most: float = MOST_COPIES) -> DataFrame:
+    """``sources`` with ``dual``: at rates ``exp(dual * size / scale)`` the documents of a source give its target.
+
+    ``lengths`` is ``(source, size, n)``. ``dual`` is null where all documents are taken as often as allowed. Every step
+    halves what is known of a multiplier at least, where Newton's own step would leave it.
+    """
+    scales = lengths.groupBy("source").agg(F.try_divide(F.sum(F.col("n") * F.col("size") ** 2), F.sum(F.col("n") * F.col("size"))).alias("scale"))
+    goal, limit = F.col("target"), F.col("source_size") * float(most)
+    start = F.when(goal >= limit * (1 - TOLERANCE), None).when(goal > 0, F.ln(F.try_divide(goal, F.col("source_size")))).otherwise(0.0)
+    rows = sources.join(scales, "source").withColumn("dual", start)
+    rows = rows.withColumn("low", F.lit(None).cast("double")).withColumn("high", F.lit(None).cast("double")).withColumn("off", F.lit(1.0))
+    rows, step = write_table(rows, f"{out}/0"), 0
+    while True:
+        live = rows.where(F.col("dual").isNotNull() & (F.col("target") > 0) & (F.abs("off") > TOLERANCE))
+        if live.isEmpty():
+            return rows.select(*sources.columns, "scale", "dual")
+        step += 1
+        length = F.col("size") / F.col("scale")
+        rate, words = _rate(F.col("dual"), length, most), F.col("n") * F.col("size")
+        sums = lengths.join(live.select("source", "scale", "dual"), "source").groupBy("source").agg(
+            F.sum(words * rate).alias("got"), F.sum(F.when(rate < most * (1 - 1e-12), words * rate * length).otherwise(0.0)).alias("slope")
+        )
+        # The gradient is what there is too much of; the Hessian is diagonal and holds the slopes.
+        over = F.col("got") - goal
+        low, high = F.when(over < 0, F.col("dual")).otherwise(F.col("low")), F.when(over > 0, F.col("dual")).otherwise(F.col("high"))
+        found = rows.join(sums, "source", "left").withColumn("low", low).withColumn("high", high).withColumn("off", F.coalesce(over / goal, "off"))
+        newton = F.col("dual") - F.try_divide(F.col("got") - goal, F.col("slope"))
+        inside = (newton > F.coalesce("low", F.lit(-np.inf))) & (newton < F.coalesce("high", F.lit(np.inf)))
+        wider = F.when(F.col("high").isNull(), 2 * F.abs("low") + 1).when(F.col("low").isNull(), -2 * F.abs("high") - 1).otherwise((F.col("low") + F.col("high")) / 2)
+        next_ = F.when(F.col("got").isNull() | (F.abs("off") <= TOLERANCE), F.col("dual")).when(inside, newton).otherwise(wider)
+        rows = write_table(found.withColumn("dual", next_).drop("got", "slope"), f"{out}/{step}")
+
+
+def _rounded(rows: pd.DataFrame) -> pd.DataFrame:
+    """Long documents first: each makes up for the words that those before it gave too many or too few."""
+    rows = rows.sort_values(["size", "id"], ascending=[False, True], kind="stable")
+    whole = np.floor(rows["rate"].to_numpy() + 1e-6)
+    owed, copies = 0.0, []
+    for size, least, part in zip(rows["size"].tolist(), whole.tolist(), (rows["rate"].to_numpy() - whole).tolist()):
+        owed += max(0.0, part) * size
+        more = part > 1e-6 and 2 * owed >= size
+        owed -= size * more
+        copies.append(int(least) + more)
+    return rows.assign(copies=copies)[["id", "source", "size", "copies"]]
 
 
 def mix(
@@ -96,27 +111,24 @@ def mix(
     """``(id, size, source_size, target, copies)`` of every document.
 
     Sources are weighted in the order of their names by code point, the null source last. ``copies`` is how often
-    the document goes into the mix, from 0 to ``most``; it depends on the documents only, so reruns agree. A
-    null text has no words; a source without any words is taken as it is. The sizes of all sources together
-    are shared out. More than ``MOST_SOURCES`` sources raise an error.
+    the document goes into the mix, from 0 to ``most``; it depends on the documents only, so reruns agree, and rows that
+    repeat an id are rounded each on its own. A null text has no words; a source without any words is taken as it is. The sizes
+    of all sources together are shared out.
     """
-    spark = docs.sparkSession
+    out = new_output_dir(docs.sparkSession, "mixing")
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("name"), words(F.col(text_col)).alias("size"))
-    sized = write_table(sized, new_output_dir(spark, "sizes"))
-    found = sized.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources: group them first")
-    found.sort(key=lambda row: (row["name"] is None, row["name"] or ""))
-    sizes = [row["size"] for row in found]
-    wanted = targets(sizes, weights, most)
-    table = spark.createDataFrame(
-        [(i, row["name"], row["size"], wanted[i], math.ceil(row["docs"] / GROUP)) for i, row in enumerate(found)],
-        "source int, known string, source_size long, target double, groups long",
-    )
-    rows = sized.join(F.broadcast(table), F.col("name").eqNullSafe(F.col("known")))
-    rates = np.minimum(np.exp(_multipliers(rows, wanted, sizes)), most)
+    sized = write_table(sized, f"{out}/sizes")
+    sources = sized.groupBy("name").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / GROUP).alias("groups"))
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("name"))) - 1  # one row for each source
+    sources = write_table(with_targets(write_table(sources.withColumn("source", number), f"{out}/sources"), weights, most), f"{out}/targets")
+    known = sources.select(F.col("name").alias("known"), "source", "groups")
+    rows = sized.join(known, F.col("name").eqNullSafe(F.col("known")))
+    lengths = write_table(rows.groupBy("source", "size").agg(F.count("*").alias("n")), f"{out}/lengths")
+    tilted = with_multipliers(sources.select("source", "source_size", "target"), lengths, f"{out}/multipliers", most)
+    rate = F.when(F.col("size") == 0, 1.0).when(F.col("dual").isNull(), float(most)).otherwise(_rate(F.col("dual"), F.col("size") / F.col("scale"), most))
     group = F.pmod(F.xxhash64("id"), F.col("groups"))
-    given = rows.select("id", "source", "size", group.alias("part")).groupBy("source", "part").applyInPandas(
-        _copies(rates), "id long, source int, size long, copies int"
+    rated = rows.join(tilted.select("source", "scale", "dual"), "source").select("id", "source", "size", rate.alias("rate"), group.alias("part"))
+    given = rated.groupBy("source", "part").applyInPandas(_rounded, "id long, source int, size long, copies int")
+    return given.join(sources.select("source", "source_size", "target"), "source").select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "copies"
     )
-    return given.join(F.broadcast(table), "source").select(F.col("id").alias(id_col), "size", "source_size", "target", "copies")
