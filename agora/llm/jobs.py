@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import byte_bpe, exact_copies, languages, merkle, mixing, nearest, page_text, pseudonyms, simhash, token_files, url_rules
+from agora.llm import byte_bpe, exact_copies, languages, mixing, nearest, page_text, pseudonyms, simhash, token_files, url_rules
 from agora.llm.url_rules import ALLOW, BLOCK, Rule
 from agora.session import new_output_dir
 from agora.sources.lines import table_path
@@ -93,11 +93,6 @@ def token_file_documents(spark: SparkSession, data_dir: str, tokenizers: str | N
     )
 
 
-def fingerprinted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, and how near it is to that of an edit and of another document."""
-    return merkle.compare_with_edits(_read(spark, data_dir, "documents"))
-
-
 def byte_encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and sum up its ids and the decoded bytes."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))

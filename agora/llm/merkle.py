@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,24 +88,21 @@ def changed(a: str, b: str) -> list[tuple[int, int]]:
     ]
 
 
-def _edited(text: str, following: str) -> str:
-    """``text`` with its last third replaced by as much of the start of ``following``."""
-    third = len(text) // 3
-    return text[:len(text) - third] + following[:third]
-
-
 COMPARED = (
     "{id} long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
     " near_edited double, near_next double"
 )
 
 
-def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every document, an edit of it, and compare them and it with the next document.
+def compare_with_edits(
+    docs: DataFrame, edit: Callable[[str, str], str], id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Fingerprint every document and an edit of it, and compare it with the edit and with the next document.
 
-    The next document is the one with the next smaller id; after the last comes the first. The edit replaces the last
-    third of the text by the start of the next one. A null text counts as empty, and a single document is its own next.
-    Returns the id, the length in code points, the edit's SHA-256, both fingerprints and the two likenesses.
+    The next document is the one with the next smaller id; after the last comes the first. ``edit(text, next_text)`` gives the
+    other version of a text. A null text counts as empty, and a single document is its own next. Rows that repeat an id
+    follow each other in no certain order. Returns the id, the length in code points, the edit's SHA-256, both
+    fingerprints and the two likenesses.
     """
     spark = docs.sparkSession
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -130,10 +127,10 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 text = text or ""
                 own = fingerprint(text)
                 if last and last[0] == part:
-                    edit = _edited(last[2], text)
-                    tree = fingerprint(edit)
+                    edited = edit(last[2], text)
+                    tree = fingerprint(edited)
                     found.append((
-                        last[1], len(last[2]), hashlib.sha256(edit.encode("utf-8", "surrogatepass")).hexdigest(),
+                        last[1], len(last[2]), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
                         last[3], tree, likeness(last[3], tree), likeness(last[3], own),
                     ))
                 last = None if copy else (part, id_, text, own)

@@ -5,11 +5,15 @@ from tests.llm.rows import TEXTS, documents
 
 
 def test_odd_documents_and_their_edits(spark):
-    rows = {r.doc_id: r for r in merkle.compare_with_edits(documents(spark)).collect()}
+    def end_replaced(text, following):
+        third = len(text) // 3
+        return text[:len(text) - third] + following[:third]
+
+    rows = {r.doc_id: r for r in merkle.compare_with_edits(documents(spark), end_replaced).collect()}
     texts = [t or "" for t in TEXTS]
     for i, text in enumerate(texts):
-        third, following = len(text) // 3, texts[i - 1]
-        edit = text[:len(text) - third] + following[:third]
+        following = texts[i - 1]
+        edit = end_replaced(text, following)
         assert rows[i].n_chars == len(text)
         assert rows[i].edited_sha256 == hashlib.sha256(edit.encode()).hexdigest()
         assert rows[i].fingerprint == merkle.fingerprint(text)
@@ -19,8 +23,8 @@ def test_odd_documents_and_their_edits(spark):
 
 
 def test_few_documents(spark):
-    assert merkle.compare_with_edits(documents(spark, [])).collect() == []
-    assert merkle.compare_with_edits(documents(spark, ["only one here"])).first().near_next == 1
+    assert merkle.compare_with_edits(documents(spark, []), lambda text, _: text).collect() == []
+    assert merkle.compare_with_edits(documents(spark, ["only one here"]), lambda text, _: text).first().near_next == 1
 
 
 def test_differing_branches_locate_an_edit():
