@@ -1,6 +1,6 @@
 """Batch jobs over business listings (``business``) and reviews (``reviews``).
 
-Two parsing policies exist, as in the original programs: the DataFrame jobs
+Two parsing policies exist: the DataFrame jobs
 keep only lines of the exact width, while the SQL jobs accept wider lines and
 use their first fields. Jobs returning a report write a table and its lines
 under their output folder.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import store
 from agora.operators import reviews as ops
+from agora.operators.places import nearest_alike
 from agora.session import new_output_dir
 from agora.sources import lines as src
 from agora.sources.sinks import text, write_report, write_table
@@ -213,6 +214,14 @@ def city_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.city_category_ratings(places.where("city <> ''"), categories(_business(spark, data_dir)), _distinct_reviews(spark, data_dir))
 
 
+def nearby_alternatives(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every business the k nearest others that share a category with it, to offer when it is full or closed."""
+    parts = src.fields("|")
+    degrees = [src.decimal_or_null(F.get(parts, i)).alias(name) for i, name in [(4, "latitude"), (5, "longitude")]]
+    places = src.load(spark, data_dir, "locations").select(F.get(parts, 0).alias("bid"), *degrees)
+    return nearest_alike(places, categories(_business(spark, data_dir)), k).withColumnRenamed("bid", "business_id")
+
+
 def categories(business: DataFrame) -> DataFrame:
     """``(bid, category)`` of every listing, written ``List(a, b)``; a listing without any gives a null."""
     inside = F.regexp_extract("categories", r"(?s)^List\((.*)\)$", 1)
@@ -289,6 +298,19 @@ s AS (SELECT bid, count(*) AS n, sum(stars) AS stars FROM rev_distinct GROUP BY
 SELECT city, category, count(*) AS businesses, CAST(coalesce(sum(n), 0) AS BIGINT) AS reviews, sum(stars) / sum(n) AS mean_stars
 FROM place JOIN grp USING (bid) LEFT JOIN s USING (bid) GROUP BY ALL"""
 
+NEARBY_ALTERNATIVES_DUCKDB = "WITH" + _BIZ_CTES + r""",
+cat AS (SELECT bid, list_distinct(list_filter(flatten(list(string_split(regexp_extract(categories, '^List\((.*)\)$', 1, 's'), ', '))),
+        lambda c: c <> '')) AS cats FROM biz GROUP BY bid),
+spot AS (SELECT DISTINCT bid, radians(lat) AS lat, radians(lon) AS lon FROM (
+    SELECT f[1] AS bid, TRY_CAST(f[5] AS DOUBLE) AS lat, TRY_CAST(f[6] AS DOUBLE) AS lon
+    FROM (SELECT string_split(line, '|') AS f FROM locations)) WHERE lat IS NOT NULL AND lon IS NOT NULL),
+place AS (SELECT * FROM spot JOIN cat USING (bid)),
+pair AS (SELECT a.bid AS business_id, b.bid AS alternative, CAST(round(min(
+    2 * 6371000 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)))) AS BIGINT) AS distance_m
+    FROM place a JOIN place b ON a.bid <> b.bid AND list_has_any(a.cats, b.cats) GROUP BY ALL)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY distance_m, alternative) AS position, alternative, distance_m
+FROM pair QUALIFY position <= 10"""
+
 TOP_REVIEWED_BUSINESSES_DUCKDB = _CTES + """
 SELECT b.bid AS business_id, b.full_address, b.categories, CAST(count(*) // 2 AS BIGINT) AS number_rated
 FROM (SELECT DISTINCT * FROM biz) b
