@@ -29,9 +29,12 @@ plans from re-deriving them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.operators.communities import communities
 from agora.operators.components import connected_components
 from agora.operators.overlaps import most_shared
 from agora.session import new_output_dir, output_root
@@ -248,19 +251,24 @@ def user_friend_counts(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def _user_groups(adjacency: DataFrame, column: str, find: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+    """``(uid, <column>, size)`` of every id that lists someone or is listed, in the groups that ``find`` makes of the links."""
+    edges, out = listed_edges(adjacency), new_output_dir(adjacency.sparkSession, f"friend-{column}")
+    users = edges.select(F.explode(F.array("uid", "friend")).alias("uid")).distinct()
+    groups = find(edges, "uid", "friend").toDF("uid", column)
+    found = write_table(users.join(groups, "uid", "left").select("uid", F.coalesce(column, "uid").alias(column)), f"{out}/users")
+    sizes = write_table(found.groupBy(column).agg(F.count("*").alias("size")), f"{out}/sizes")
+    return found.join(sizes, column).select("uid", column, "size")
+
+
 def friend_components(adjacency: DataFrame) -> DataFrame:
     """``(uid, component, size)`` of every id that lists someone or is listed; component is its group's smallest id."""
-    edges = listed_edges(adjacency)
-    users = edges.select(F.explode(F.array("uid", "friend")).alias("uid")).distinct()
-    groups = connected_components(edges, "uid", "friend").withColumnRenamed("node", "uid")
-    found = write_table(
-        users.join(groups, "uid", "left").select("uid", F.coalesce("component", "uid").alias("component")),
-        new_output_dir(adjacency.sparkSession, "friend-components"),
-    )
-    sizes = write_table(
-        found.groupBy("component").agg(F.count("*").alias("size")), new_output_dir(adjacency.sparkSession, "component-sizes")
-    )
-    return found.join(sizes, "component").select("uid", "component", "size")
+    return _user_groups(adjacency, "component", connected_components)
+
+
+def friend_communities(adjacency: DataFrame) -> DataFrame:
+    """``(uid, community, size)`` of every id that lists someone or is listed; community is its circle's smallest id."""
+    return _user_groups(adjacency, "community", communities)
 
 
 def neighbours(adjacency: DataFrame) -> DataFrame:

@@ -102,13 +102,19 @@ def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.influence(_adjacency(spark, data_dir))
 
 
+def _all_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The friend lists of both ``adjacency`` and ``circles``."""
+    return src.adjacency(src.load(spark, data_dir, "adjacency").unionByName(src.load(spark, data_dir, "circles")))
+
+
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(uid, component, size)``: the smallest id that any chain of friendships reaches from each user.
+    """``(uid, component, size)``: the smallest id that any chain of friendships reaches from each user."""
+    return graph.friend_components(_all_lists(spark, data_dir))
 
-    Reads the lists of both ``adjacency`` and ``circles``.
-    """
-    both = src.load(spark, data_dir, "adjacency").unionByName(src.load(spark, data_dir, "circles"))
-    return graph.friend_components(src.adjacency(both))
+
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(uid, community, size)``: each user's circle of friends, a group with far more links inside than chance would give."""
+    return graph.friend_communities(_all_lists(spark, data_dir))
 
 
 def friends_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
