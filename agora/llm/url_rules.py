@@ -8,6 +8,9 @@ level makes none. Within its universe the cascade then answers exactly, and ever
 lies, without a join.
 
 A second cascade, whose universe is the rules, tells which of them block.
+
+Every executor gets both cascades. They take some twenty bytes for each rule, less than the list of rules that the
+caller already holds, and only the logarithm of the number of urls adds to that.
 """
 
 from __future__ import annotations
@@ -22,8 +25,6 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: What the filters of a cascade may take together: every executor gets them.
-MOST_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,9 @@ class Bloom:
         self.salt = np.uint64((level * 2 + 1) * 0x9E3779B97F4A7C15 % 2**64)
         self.probes = max(1, round(-np.log2(error)))
         self.size = max(64, int(-1.4427 * np.log2(error) * len(hashes)))
-        self.bits = np.zeros(self.size, bool)
-        self.bits[self._places(hashes)] = True
+        self.bytes = np.zeros(self.size // 8 + 1, np.uint8)
+        for places in self._places(hashes):
+            np.bitwise_or.at(self.bytes, places >> 3, (1 << (places & 7)).astype(np.uint8))
 
     def _places(self, hashes: np.ndarray) -> np.ndarray:
         mixed = (hashes ^ self.salt) * np.uint64(0xBF58476D1CE4E5B9)
@@ -56,7 +58,8 @@ class Bloom:
         return ((first + np.arange(self.probes, dtype=np.uint64)[:, None] * step) % np.uint64(self.size)).astype(np.int64)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        return self.bits[self._places(hashes)].all(0)
+        places = self._places(hashes)
+        return (self.bytes[places >> 3] >> (places & 7) & 1).all(0)
 
 
 class Cascade:
@@ -73,8 +76,6 @@ class Cascade:
         while len(outside):
             self.levels.append(Bloom(outside, len(self.levels), 0.5))
             inside, outside = outside, inside[self.levels[-1].has(inside)]
-        if sum(level.size for level in self.levels) > MOST_BYTES:
-            raise ValueError("the rules are too many for one cascade: split the list and judge by each part")
         return self
 
     def has(self, hashes: np.ndarray) -> np.ndarray:

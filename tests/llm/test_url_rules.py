@@ -37,4 +37,5 @@ def test_cascade_is_exact_over_its_universe():
     cascade = url_rules.Cascade(hashes[:3_000], len(hashes))
     cascade.correct(hashes[cascade.levels[0].has(hashes)])
     assert len(cascade.levels) > 2
+    assert sum(level.bytes.nbytes for level in cascade.levels) < 2 * 3_000
     assert (cascade.has(hashes) == (np.arange(len(hashes)) < 3_000)).all()
