@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from agora.operators.communities import communities
 from agora.operators.components import connected_components
 from agora.operators.overlaps import most_shared
+from agora.operators.rounds import passed_on, settled_links
 from agora.session import new_output_dir, output_root
 from agora.sources.sinks import write_table
 
@@ -439,8 +440,8 @@ def influence(adjacency: DataFrame, damping: float = 0.85, accuracy: float = 1e-
     """``(uid, listed_by, score)``: how much each user counts when being listed by users who count is worth more.
 
     Every user shares the ``damping`` part of their score among those they list; who lists nobody shares it among all. The mean
-    score is 1. Rounds go on until no score changes by more than ``accuracy`` of itself. Each one writes its scores to the
-    session's shared folder, so a lost executor re-reads files.
+    score is 1. Rounds go on until no score changes by more than ``accuracy`` of itself. The lists are dealt out once, with
+    numbers for ids, and a round moves only scores. Each one writes its scores to the session's shared folder.
     """
     out = new_output_dir(adjacency.sparkSession, "influence")
     listed = write_table(listed_edges(adjacency), f"{out}/listed")
@@ -448,17 +449,22 @@ def influence(adjacency: DataFrame, damping: float = 0.85, accuracy: float = 1e-
     lists = links.groupBy("uid").agg(F.count("*").alias("lists"))
     heard = links.groupBy(F.col("friend").alias("uid")).agg(F.count("*").alias("listed_by"))
     users = listed.select(F.explode(F.array("uid", "friend")).alias("uid")).distinct().join(lists, "uid", "left").join(heard, "uid", "left")
-    users = write_table(users.na.fill(0, ["lists", "listed_by"]), f"{out}/users")
-    scores, step = write_table(users.select("uid", "lists", F.lit(1.0).alias("score"), F.lit(1.0).alias("change")), f"{out}/0"), 0
+    users = users.na.fill(0, ["lists", "listed_by"]).withColumn("user", F.monotonically_increasing_id())
+    users = write_table(users, f"{out}/users")
+    links = links.join(users.select("uid", F.col("user").alias("source"), F.col("lists").alias("links")), "uid")
+    links = links.join(users.select(F.col("uid").alias("friend"), F.col("user").alias("target")), "friend")
+    links = settled_links(links.withColumn("weight", F.lit(1)))
+    scores, step = write_table(users.select("user", "lists", F.lit(1.0).alias("score"), F.lit(1.0).alias("change")), f"{out}/0"), 0
     while True:
         n, idle, change = scores.agg(
             F.count("*"), F.coalesce(F.sum(F.when(F.col("lists") == 0, F.col("score"))), F.lit(0.0)), F.max("change")
         ).first()
         if not n or change <= accuracy:
-            return users.join(scores.select("uid", "score"), "uid").select("uid", "listed_by", "score")
+            links.unpersist()
+            return users.join(scores.select("user", "score"), "user").select("uid", "listed_by", "score")
         step += 1
-        shares = scores.where("lists > 0").select("uid", (F.col("score") / F.col("lists")).alias("share"))
-        given = links.join(shares, "uid").groupBy(F.col("friend").alias("uid")).agg(F.sum("share").alias("given"))
+        shares = scores.where("lists > 0").select(F.col("user").alias("source"), F.col("lists").alias("links"), (F.col("score") / F.col("lists")).alias("value"))
+        given = passed_on(links, shares).withColumnRenamed("target", "user")
         new = (1 - damping) + damping * (idle / n + F.coalesce("given", F.lit(0.0)))
-        scores = scores.withColumnRenamed("score", "old").join(given, "uid", "left").select("uid", "lists", "old", new.alias("score"))
-        scores = write_table(scores.select("uid", "lists", "score", F.abs(1 - F.col("old") / F.col("score")).alias("change")), f"{out}/{step}")
+        scores = scores.withColumnRenamed("score", "old").join(given, "user", "left").select("user", "lists", "old", new.alias("score"))
+        scores = write_table(scores.select("user", "lists", "score", F.abs(1 - F.col("old") / F.col("score")).alias("change")), f"{out}/{step}")

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from agora.operators import graph, rounds
 from agora.plans import friends, posts, reviews
 from agora.sources import lines as src
 from agora.sources.posts import POSTS_SCHEMA
@@ -66,6 +67,33 @@ def test_no_reviews_have_no_fair_ratings(spark):
     assert reviews.fair_business_ratings(spark, line_tables({"reviews": ["a::b::c::n/a"]})).collect() == []
 
 
+def test_a_source_of_many_links_is_dealt_out(spark):
+    pairs = [(1, 10_000, i % 500, 2) for i in range(10_000)] + [(2, 1, 7, 3)]
+    links = rounds.settled_links(spark.createDataFrame(pairs, "source long, links long, target long, weight long"))
+    values = spark.createDataFrame([(1, 10_000, 0.5), (2, 1, 4.0), (3, 2, 1.0)], "source long, links long, value double")
+    assert {tuple(r) for r in rounds.passed_on(links, values).collect()} == {(i, 20.0 + 12.0 * (i == 7)) for i in range(500)}
+    assert links.where("source = 1").count() == 3
+    links.unpersist()
+
+
+@pytest.mark.parametrize("operators,job,tables", [
+    (graph, friends.influential_users, {"adjacency": ["1\t2,3", "2\t3", "3\t1"]}),
+])
+def test_rounds_move_no_links(spark, monkeypatch, capsys, operators, job, tables):
+    """Only the values are dealt out to where the links lie."""
+    made = []
+    monkeypatch.setattr(operators, "passed_on", lambda *a: made.append(rounds.passed_on(*a)) or made[-1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job(spark, line_tables(tables)).collect()
+        capsys.readouterr()
+        made[0].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"hashpartitioning\(source#\d+L, row#\d+, \d+\), ENSURE_REQUIREMENTS", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_keyword_typical_words(spark, folder):
     texts = {r.post_id: r.text for r in spark.read.schema(POSTS_SCHEMA).parquet(f"{data_dir(folder)}/posts.parquet").collect() if r.text is not None}
