@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.operators.overlaps import most_shared
+from agora.operators.rounds import passed_on, settled_links
 from agora.session import new_output_dir
 from agora.sources.sinks import write_table
 
@@ -259,26 +260,46 @@ def fair_ratings(reviews: DataFrame, pull: float = 5.0, accuracy: float = 1e-5)
     Stars are taken as the overall mean plus an offset of the user and one of the business. The offsets fit the reviews best
     in least squares, ``pull`` times each one's square counted in, so few reviews move an offset little. Users' and
     businesses' offsets are found in turn from each other until none changes by more than ``accuracy``. ``reviews`` should hold
-    each review once; they are summed per user and business first.
+    each review once; they are summed per user and business first. The sums are dealt out once by user and once by business,
+    with numbers for ids, and a round moves only offsets.
     """
     out = new_output_dir(reviews.sparkSession, "fair-ratings")
     sums = write_table(reviews.groupBy("user_id", "bid").agg(F.count("*").alias("n"), F.sum("stars").alias("stars")), f"{out}/sums")
     mean = sums.agg(F.try_divide(F.sum("stars"), F.sum("n"))).first()[0] or 0.0
 
-    def offsets(of: str, others: DataFrame | None, by: str) -> DataFrame:
-        """What the reviews of each ``of`` leave unexplained by the offsets of ``by``, pulled towards 0."""
-        rest = F.col("stars") - F.col("n") * mean
-        rows = sums.withColumn("rest", rest) if others is None else sums.join(others, by).withColumn("rest", rest - F.col("n") * F.col("offset"))
-        return rows.groupBy(of).agg((F.sum("rest") / (F.sum("n") + pull)).alias("offset"))
-
-    businesses, step = write_table(offsets("bid", None, ""), f"{out}/0"), 0
+    def side(of: str) -> DataFrame:
+        """Every user or business with a number, its reviews and how many ``links`` to the other side they make."""
+        rows = sums.groupBy(of).agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"), F.count("*").alias("links"))
+        return write_table(rows.withColumn("number", F.monotonically_increasing_id()), f"{out}/{of}")
+
+    users, businesses = side("user_id"), side("bid")
+    pairs = sums.select("user_id", "bid", F.col("n").alias("weight"))
+    for of, name, rows in [("user_id", "user", users), ("bid", "business", businesses)]:
+        pairs = pairs.join(rows.select(of, F.col("number").alias(name), F.col("links").alias(f"{name}_links")), of).drop(of)
+    pairs = write_table(pairs, f"{out}/pairs")
+    by_user = settled_links(pairs.select(F.col("user").alias("source"), F.col("user_links").alias("links"), F.col("business").alias("target"), "weight"))
+    by_business = settled_links(pairs.select(F.col("business").alias("source"), F.col("business_links").alias("links"), F.col("user").alias("target"), "weight"))
+
+    def offsets(explained: Column) -> Column:
+        """What the reviews of each row leave unexplained by the other side's offsets, pulled towards 0."""
+        return ((F.col("stars") - F.col("n") * mean - explained) / (F.col("n") + pull)).alias("value")
+
+    def found(of: DataFrame, links: DataFrame, others: DataFrame, path: str) -> DataFrame:
+        given = passed_on(links, others).withColumnRenamed("target", "number")
+        rows = of.join(given, "number").select(F.col("number").alias("source"), "links", offsets(F.col("given")))
+        return write_table(rows, path)
+
+    offset, step = write_table(businesses.select(F.col("number").alias("source"), "links", offsets(F.lit(0.0))), f"{out}/0"), 0
     while True:
         step += 1
-        users = write_table(offsets("user_id", businesses, "bid"), f"{out}/{step}-users")
-        new = write_table(offsets("bid", users, "user_id"), f"{out}/{step}")
-        change = new.join(businesses.withColumnRenamed("offset", "old"), "bid").agg(F.max(F.abs(F.col("offset") - F.col("old")))).first()[0]
-        businesses = new
+        new = found(businesses, by_user, found(users, by_business, offset, f"{out}/{step}-users"), f"{out}/{step}")
+        change = new.join(offset.withColumnRenamed("value", "old"), "source").agg(F.max(F.abs(F.col("value") - F.col("old")))).first()[0]
+        offset = new
         if change is None or change <= accuracy:
             break
-    stats = sums.groupBy("bid").agg(F.sum("n").alias("n_reviews"), (F.sum("stars") / F.sum("n")).alias("mean_stars"))
-    return _as_output(stats.join(businesses, "bid").select("bid", "n_reviews", "mean_stars", (F.col("offset") + mean).alias("fair_stars")))
+    by_user.unpersist()
+    by_business.unpersist()
+    rated = businesses.join(offset.select(F.col("source").alias("number"), "value"), "number")
+    return rated.select(
+        F.col("bid").alias("business_id"), F.col("n").alias("n_reviews"), (F.col("stars") / F.col("n")).alias("mean_stars"), (F.col("value") + mean).alias("fair_stars")
+    )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from agora.operators import graph, rounds
+from agora.operators import reviews as review_ops
 from agora.plans import friends, posts, reviews
 from agora.sources import lines as src
 from agora.sources.posts import POSTS_SCHEMA
@@ -78,6 +79,7 @@ def test_a_source_of_many_links_is_dealt_out(spark):
 
 @pytest.mark.parametrize("operators,job,tables", [
     (graph, friends.influential_users, {"adjacency": ["1\t2,3", "2\t3", "3\t1"]}),
+    (review_ops, reviews.fair_business_ratings, {"reviews": ["a::u::b::4", "b::u::c::2", "c::v::b::1"]}),
 ])
 def test_rounds_move_no_links(spark, monkeypatch, capsys, operators, job, tables):
     """Only the values are dealt out to where the links lie."""
