@@ -4,7 +4,8 @@ A member of d sets makes d² pairs, so members of many sets (a reviewer of thous
 list) would cost more than all others together. Pairs are formed through the other, light members first. That gives every
 set k neighbours and what it takes to be among them. Two sets share at most as many heavy members as
 the one with fewer of them has, so most sets need no further neighbours, and of the pairs already found only those are
-looked at again that heavy members can still lift.
+looked at again that heavy members can still lift. Pairs are many more than the rows they come from, so they hold numbers
+instead of names, and only the k best of a set are kept once they are ranked.
 """
 
 from __future__ import annotations
@@ -39,11 +40,12 @@ def light_pairs(rows: DataFrame) -> DataFrame:
 
 def lifted_pairs(pairs: DataFrame, heavy: DataFrame, needs: DataFrame) -> DataFrame:
     """``pairs`` that heavy members can lift to what one of the two needs, with these members counted in."""
-    own, others = needs.select("item", "heavies", "least"), needs.select(
-        F.col("item").alias("other"), F.col("heavies").alias("other_heavies"), F.col("least").alias("other_least")
-    )
+    own, others = needs, needs.toDF("other", "other_heavies", "other_least", "other_last")
     most = F.least("heavies", "other_heavies") + F.col("shared")
-    open_ = pairs.join(own, "item").join(others, "other").where((most >= F.col("least")) | (most >= F.col("other_least")))
+    # With just as many members as the last neighbour has, only a set that comes before it gets in.
+    lifts = (most > F.col("least")) | ((most == F.col("least")) & (F.col("other") <= F.col("last")))
+    lifts_other = (most > F.col("other_least")) | ((most == F.col("other_least")) & (F.col("item") <= F.col("other_last")))
+    open_ = pairs.join(own, "item").join(others, "other").where(lifts | lifts_other)
     # The members of the set that has fewer are looked up in the other.
     fewer = F.col("heavies") <= F.col("other_heavies")
     open_ = open_.select(
@@ -68,6 +70,13 @@ def new_pairs(heavy: DataFrame, needs: DataFrame) -> DataFrame:
     return found.groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
+def _numbered(rows: DataFrame, names: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with the number of each name in ``columns``."""
+    for column in columns:
+        rows = rows.join(names.toDF(column, "number"), column).drop(column).withColumnRenamed("number", column)
+    return rows
+
+
 def most_shared(sets: DataFrame, k: int = 10, excluded: DataFrame | None = None, light: int = LIGHT) -> DataFrame:
     """``(item, position, other, shared)``: the ``k`` sets that share most members with each set, ties by smaller name.
 
@@ -75,9 +84,14 @@ def most_shared(sets: DataFrame, k: int = 10, excluded: DataFrame | None = None,
     row. Pairs ``(item, other)`` in ``excluded``, which lists them both ways, are left out.
     """
     out = new_output_dir(sets.sparkSession, "overlaps")
-    rows = sets.select("item", "member").distinct()
-    sizes = rows.groupBy("member").agg((F.count("*") > light).alias("heavy"))
-    rows = write_table(rows.join(sizes, "member"), f"{out}/members")
+    sets = write_table(sets.select("item", "member").distinct(), f"{out}/sets")
+    # Numbers follow the order of the names, so ties are settled in the same way.
+    names = write_table(sets.select("item").distinct().orderBy("item").withColumn("number", F.monotonically_increasing_id()), f"{out}/names")
+    sizes = sets.groupBy("member").agg((F.count("*") > light).alias("heavy")).withColumn("number", F.monotonically_increasing_id())
+    rows = sets.join(write_table(sizes, f"{out}/sizes"), "member").select("item", F.col("number").alias("member"), "heavy")
+    rows = write_table(_numbered(rows, names, ["item"]), f"{out}/members")
+    if excluded is not None:
+        excluded = write_table(_numbered(excluded.select("item", "other"), names, ["item", "other"]), f"{out}/excluded")
 
     def allowed(pairs: DataFrame) -> DataFrame:
         return pairs if excluded is None else pairs.join(excluded, ["item", "other"], "left_anti")
@@ -85,11 +99,15 @@ def most_shared(sets: DataFrame, k: int = 10, excluded: DataFrame | None = None,
     pairs = write_table(allowed(light_pairs(rows)), f"{out}/light")
     heavy = write_table(rows.where("heavy").select("item", "member"), f"{out}/heavy")
     counts = heavy.groupBy("item").agg(F.count("*").alias("heavies"))
+    near = write_table(_ranked(_both_ways(pairs)).where(F.col("position") <= k), f"{out}/near")
     # The last of k neighbours found so far is what others have to beat.
-    lasts = _ranked(_both_ways(pairs)).where(F.col("position") == k).select("item", F.col("shared").alias("least"), F.col("other").alias("last"))
+    lasts = near.where(F.col("position") == k).select("item", F.col("shared").alias("least"), F.col("other").alias("last"))
     needs = counts.join(lasts, "item", "left").select("item", "heavies", F.coalesce("least", F.lit(0)).alias("least"), "last")
     needs = write_table(needs, f"{out}/needs")
-    found = _both_ways(pairs).unionByName(_both_ways(lifted_pairs(pairs, heavy, needs))).unionByName(allowed(new_pairs(heavy, needs)))
+    found = near.drop("position").unionByName(_both_ways(lifted_pairs(pairs, heavy, needs))).unionByName(allowed(new_pairs(heavy, needs)))
     # A pair may be found in several ways; only the full count is the greatest.
     best = found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-    return _ranked(best).where(F.col("position") <= k).select("item", "position", "other", "shared")
+    best = write_table(_ranked(best).where(F.col("position") <= k), f"{out}/best")
+    for column in ["item", "other"]:
+        best = best.join(names.toDF("name", column), column).drop(column).withColumnRenamed("name", column)
+    return best.select("item", "position", "other", "shared")

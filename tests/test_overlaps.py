@@ -55,6 +55,14 @@ def test_fewer_pairs_than_all(spark, monkeypatch):
     assert sum(df.count() for df in made) <= 1200 < 400 * 399
 
 
+def test_pairs_that_cannot_get_in_are_left_alone(spark):
+    """With their one heavy member all three pairs come to what the last neighbour has, but only set 4 comes before it."""
+    pairs = spark.createDataFrame([(1, 4, 1), (1, 8, 1), (1, 9, 1)], "item long, other long, shared long")
+    heavy = spark.createDataFrame([(i, 0) for i in (1, 4, 8, 9)], "item long, member long")
+    needs = spark.createDataFrame([(1, 1, 2, 5), (4, 1, 3, 2), (8, 1, 3, 2), (9, 1, 3, 2)], "item long, heavies long, least long, last long")
+    assert rows_of(overlaps.lifted_pairs(pairs, heavy, needs)) == [(1, 4, 2)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_also_reviewed_businesses(spark, folder):
     d = data_dir(folder)
