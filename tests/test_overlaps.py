@@ -55,6 +55,15 @@ def test_fewer_pairs_than_all(spark, monkeypatch):
     assert sum(df.count() for df in made) <= 1200 < 400 * 399
 
 
+def test_pairs_hold_no_names(spark, monkeypatch):
+    """Names may be long, and there are many more pairs than names."""
+    made = []
+    monkeypatch.setattr(overlaps, "light_pairs", lambda rows, f=overlaps.light_pairs: made.append(f(rows)) or made[-1])
+    sets = spark.createDataFrame([("b", "u"), ("a", "u"), ("c", "u")], "item string, member string")
+    assert_same_rows(rows_of(overlaps.most_shared(sets, 1)), [("a", 1, "b", 1), ("b", 1, "a", 1), ("c", 1, "a", 1)])
+    assert {kind for _, kind in made[0].dtypes} == {"bigint"}
+
+
 def test_pairs_that_cannot_get_in_are_left_alone(spark):
     """With their one heavy member all three pairs come to what the last neighbour has, but only set 4 comes before it."""
     pairs = spark.createDataFrame([(1, 4, 1), (1, 8, 1), (1, 9, 1)], "item long, other long, shared long")
