@@ -107,7 +107,7 @@ def most_shared(sets: DataFrame, k: int = 10, excluded: DataFrame | None = None,
     found = near.drop("position").unionByName(_both_ways(lifted_pairs(pairs, heavy, needs))).unionByName(allowed(new_pairs(heavy, needs)))
     # A pair may be found in several ways; only the full count is the greatest.
     best = found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
-    best = write_table(_ranked(best).where(F.col("position") <= k), f"{out}/best")
+    best = _ranked(best).where(F.col("position") <= k)
     for column in ["item", "other"]:
         best = best.join(names.toDF("name", column), column).drop(column).withColumnRenamed("name", column)
     return best.select("item", "position", "other", "shared")
