@@ -5,11 +5,13 @@ list) would cost more than all others together. Pairs are formed through the oth
 set k neighbours and what it takes to be among them. Two sets share at most as many heavy members as
 the one with fewer of them has, so most sets need no further neighbours, and of the pairs already found only those are
 looked at again that heavy members can still lift. Pairs are many more than the rows they come from, so they hold numbers
-instead of names, and only the k best of a set are kept once they are ranked.
+instead of names, are dealt out to as many tasks as their number asks for, and only the k best of a set are kept once
+they are ranked.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from agora.sources.sinks import write_table
 
 #: Sets that a light member is in, at most.
 LIGHT = 64
+#: Pairs that a task counts and ranks, about: so many fit into its memory.
+PAIRS = 1_000_000
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
@@ -33,9 +37,13 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 def light_pairs(rows: DataFrame) -> DataFrame:
     """``(item, other, shared)``, item < other: the light members that two sets share."""
-    light = rows.where(~F.col("heavy")).select("item", "member")
-    other = light.withColumnRenamed("item", "other")
-    return light.join(other, "member").where("item < other").groupBy("item", "other").agg(F.count("*").alias("shared"))
+    light = rows.where(~F.col("heavy")).groupBy("member").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    n = F.size("items").cast("long")
+    made = light.agg(F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0)).cast("long")).first()[0]
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), made // PAIRS + 1)
+    found = light.select("items", F.posexplode("items").alias("place", "item"))
+    found = found.select("item", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("other"))
+    return found.repartition(tasks, "item", "other").groupBy("item", "other").agg(F.count("*").alias("shared"))
 
 
 def lifted_pairs(pairs: DataFrame, heavy: DataFrame, needs: DataFrame) -> DataFrame:
@@ -96,7 +104,8 @@ def most_shared(sets: DataFrame, k: int = 10, excluded: DataFrame | None = None,
     def allowed(pairs: DataFrame) -> DataFrame:
         return pairs if excluded is None else pairs.join(excluded, ["item", "other"], "left_anti")
 
-    pairs = write_table(allowed(light_pairs(rows)), f"{out}/light")
+    # Kept on the executors' disks as they were dealt out; files would be read by fewer tasks.
+    pairs = allowed(light_pairs(rows)).persist(StorageLevel.DISK_ONLY)
     heavy = write_table(rows.where("heavy").select("item", "member"), f"{out}/heavy")
     counts = heavy.groupBy("item").agg(F.count("*").alias("heavies"))
     near = write_table(_ranked(_both_ways(pairs)).where(F.col("position") <= k), f"{out}/near")
@@ -104,7 +113,9 @@ def most_shared(sets: DataFrame, k: int = 10, excluded: DataFrame | None = None,
     lasts = near.where(F.col("position") == k).select("item", F.col("shared").alias("least"), F.col("other").alias("last"))
     needs = counts.join(lasts, "item", "left").select("item", "heavies", F.coalesce("least", F.lit(0)).alias("least"), "last")
     needs = write_table(needs, f"{out}/needs")
-    found = near.drop("position").unionByName(_both_ways(lifted_pairs(pairs, heavy, needs))).unionByName(allowed(new_pairs(heavy, needs)))
+    lifted = write_table(lifted_pairs(pairs, heavy, needs), f"{out}/lifted")
+    pairs.unpersist()
+    found = near.drop("position").unionByName(_both_ways(lifted)).unionByName(allowed(new_pairs(heavy, needs)))
     # A pair may be found in several ways; only the full count is the greatest.
     best = found.groupBy("item", "other").agg(F.max("shared").alias("shared"))
     best = _ranked(best).where(F.col("position") <= k)

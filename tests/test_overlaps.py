@@ -64,6 +64,15 @@ def test_pairs_hold_no_names(spark, monkeypatch):
     assert {kind for _, kind in made[0].dtypes} == {"bigint"}
 
 
+def test_more_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    """Few rows make many pairs, which must not all go to the few tasks that the rows fit into."""
+    monkeypatch.setattr(overlaps, "PAIRS", 50)
+    rows = spark.createDataFrame([(i, u, False) for i in range(60) for u in range(3)], "item long, member long, heavy boolean")
+    pairs = overlaps.light_pairs(rows)
+    assert pairs.rdd.getNumPartitions() > 3 * 60 * 59 / 2 / 50
+    assert_same_rows(rows_of(pairs), [(i, j, 3) for i in range(60) for j in range(i + 1, 60)])
+
+
 def test_pairs_that_cannot_get_in_are_left_alone(spark):
     """With their one heavy member all three pairs come to what the last neighbour has, but only set 4 comes before it."""
     pairs = spark.createDataFrame([(1, 4, 1), (1, 8, 1), (1, 9, 1)], "item long, other long, shared long")
