@@ -56,6 +56,11 @@ def test_no_cartesian_or_nested_loop_join(frames, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_pairs_with_a_common_friend_are_not_joined_to_the_links(frames):
+    """Such a join would sort every pair; the links are counted along with the pairs instead."""
+    assert "LeftOuter" not in _plan(frames["common_pairs"])
+
+
 def test_line_scans_read_only_the_line_column(frames):
     plan = _plan(frames["top_reviewed"])
     assert "ReadSchema: struct<line:string>" in plan
