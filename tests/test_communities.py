@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from agora.operators import communities
 from agora.plans import friends
 from agora.sources import lines as src
 from tests.conftest import data_dir, line_tables
@@ -116,3 +117,16 @@ def test_users_without_links_stay_alone(spark):
     folder = line_tables({"adjacency": ["4\t4", "5\t", "6 7"], "circles": ["9\t9,9"]})
     assert sorted(map(tuple, friends.friend_communities(spark, folder).collect())) == [("4", "4", 1), ("9", "9", 1)]
     assert friends.friend_communities(spark, line_tables({"adjacency": [], "circles": []})).collect() == []
+
+
+def test_rounds_send_no_table_to_all_tasks(spark):
+    """However small it is: it would pass through the driver in every round."""
+    pairs = [("1", "2"), ("1", "3"), ("2", "3"), ("3", "4")]
+    links = spark.createDataFrame([(*p, 1) for p in pairs + [p[::-1] for p in pairs]], "a string, b string, weight long")
+    nodes = [("1", 2, 0, "1"), ("2", 2, 0, "1"), ("3", 3, 0, "1"), ("4", 1, 0, "4")]
+    nodes = spark.createDataFrame(nodes, "node string, degree long, loops long, group string")
+    for turn in range(communities.TURNS):
+        moved = communities._move(links, nodes, 8, turn)
+        assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
+        inside = [(r.group, r.inside) for r in moved.collect()]
+        assert len(inside) == 4 and sum(n for group, n in inside if group == "1") == 6 and ("4", 0) in inside
