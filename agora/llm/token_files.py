@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from agora.llm.ranges import numbered_ranges
 from agora.session import new_output_dir
@@ -32,7 +32,7 @@ END = 1
 SHARD = 1 << 21
 #: A pair that occurs less often in a shard saves nothing: its rule takes 12 bytes, and each use saves 4.
 LEAST = 4
-#: Pairs are counted in so many cells; of those that share a cell, one waits for the next pass.
+#: Pairs are counted in at most so many cells; of those that share a cell, one waits for the next pass.
 CELL_BITS = 20
 #: Words whose ids a process remembers.
 KNOWN_WORDS = 250_000
@@ -48,27 +48,44 @@ def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 @cache
-def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, bool, list[dict[str, bytes]]]:
-    """The tokenizer, which ids end a word, whether case matters, and the ids of words used lately and before."""
+def _tokenizer(definition: str) -> tuple[tuple[Tokenizer, Tokenizer], np.ndarray, bool, list[dict[str, bytes]]]:
+    """The tokenizer and one for words of a-z, which ids end a word, whether case matters, and the ids of words used lately and before.
+
+    Most tokenizers neither change nor split words of a-z, so these can go to the model as they are. Where the words of the
+    vocabulary show that this one does, it encodes all words itself.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     suffix = json.loads(definition)["model"].get("end_of_word_suffix")
     ends = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     if suffix:
         ends[[id_ for token, id_ in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-    return tokenizer, ends, tokenizer.encode("A").ids != tokenizer.encode("a").ids, [{}, {}]
+    quick = Tokenizer(tokenizer.model)
+    quick.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    words = " ".join(word for token in tokenizer.get_vocab() if _a_to_z(word := token.removesuffix(suffix or "")))
+    same = quick.encode(words).ids == tokenizer.encode(words, add_special_tokens=False).ids
+    return (tokenizer, quick if same else tokenizer), ends, tokenizer.encode("A").ids != tokenizer.encode("a").ids, [{}, {}]
+
+
+def _a_to_z(word: str) -> bool:
+    return word.isascii() and word.isalpha() and word.islower()
 
 
-def _learn(tokenizer: Tokenizer, ends: np.ndarray, known: dict[str, bytes], words: set[str]) -> None:
+def _learn(tokenizers: tuple[Tokenizer, Tokenizer], ends: np.ndarray, known: dict[str, bytes], words: set[str]) -> None:
     """Add the ids of ``words`` to ``known``: those of letters only in one go, the others each on its own."""
-    plain = [word for word in words if word.isalpha()]
-    ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
-    bounds = [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()]
-    if len(bounds) == len(plain) + 1:
-        every = ids.tobytes()
-        known.update({word: every[a:b] for word, a, b in zip(plain, bounds, bounds[1:])})
-        words = words.difference(plain)
-    rest = list(words)
+    tokenizer, quick = tokenizers
+    simple = [word for word in words if _a_to_z(word)]
+    words = words.difference(simple)
+    rest = []
+    for plain, by in (simple, quick), ([word for word in words if word.isalpha()], tokenizer):
+        ids = np.array(by.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+        bounds = [0, *(4 * np.flatnonzero(ends[ids]) + 4).tolist()]
+        if len(bounds) == len(plain) + 1:
+            every = ids.tobytes()
+            known.update({word: every[a:b] for word, a, b in zip(plain, bounds, bounds[1:])})
+        else:
+            rest += plain
+    rest += [word for word in words if not word.isalpha()]
     for word, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
         known[word] = np.array(one.ids, np.uint32).tobytes()
 
@@ -78,7 +95,7 @@ def encode(texts: pa.Array, definition: str, end: int = END) -> list[np.ndarray]
 
     The tokenizer must be one that encodes words and punctuation apart and leaves white space out.
     """
-    tokenizer, ends, case, memory = _tokenizer(definition)
+    tokenizers, ends, case, memory = _tokenizer(definition)
     column = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
     # Only A-Z: other letters are left to the tokenizer's own rules.
     column = column if case else pc.ascii_lower(column)
@@ -88,10 +105,14 @@ def encode(texts: pa.Array, definition: str, end: int = END) -> list[np.ndarray]
     if len(memory[0]) > KNOWN_WORDS // 2:
         memory[:] = {}, memory[0]
     known, before = memory
-    missing = set(distinct).difference(known)
-    known.update({word: before[word] for word in missing.intersection(before)})
-    _learn(tokenizer, ends, known, missing.difference(before))
-    found = [known[word] for word in distinct]
+    found = list(map(known.get, distinct))
+    missing = [i for i, ids in enumerate(found) if ids is None]
+    if missing:
+        words_left = [distinct[i] for i in missing]
+        known.update({word: before[word] for word in words_left if word in before})
+        _learn(tokenizers, ends, known, {word for word in words_left if word not in known})
+        for i, word in zip(missing, words_left):
+            found[i] = known[word]
     every = np.frombuffer(b"".join(found), np.uint32)
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     at = words.indices.to_numpy()
@@ -111,24 +132,26 @@ def compress(ids: np.ndarray, least: int = LEAST) -> tuple[int, np.ndarray, np.n
     places = np.arange(max(0, len(symbols) - 1))
     while len(places):
         left, right = symbols[places], symbols[places + 1]
-        cells = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - CELL_BITS)
+        # Few places need few cells.
+        bits = min(CELL_BITS, len(places).bit_length() + 1)
+        cells = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) >> np.uint32(32 - bits)
         pairs = left.astype(np.uint64) << np.uint64(32) | right
-        chosen = np.zeros(1 << CELL_BITS, np.uint64)
+        chosen = np.zeros(1 << bits, np.uint64)
         chosen[cells] = pairs
         fits = chosen[cells] == pairs
-        counts = np.bincount(cells[fits], minlength=1 << CELL_BITS)
+        counts = np.bincount(cells[fits], minlength=1 << bits)
         often = fits & (counts[cells] >= least)
         at = np.flatnonzero(often)
         # Of pairs that overlap, every other one is taken, from the left.
         runs = np.flatnonzero(np.diff(places[at], prepend=-2) != 1)
         at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(runs, append=len(at)))) % 2 == 0]
-        used = np.bincount(cells[at], minlength=1 << CELL_BITS)
+        used = np.bincount(cells[at], minlength=1 << bits)
         frequent = np.flatnonzero(used >= least)
         at = at[used[cells[at]] >= least]
         if not len(at):
             places = places[~fits]
             continue
-        number = np.zeros(1 << CELL_BITS, np.uint32)
+        number = np.zeros(1 << bits, np.uint32)
         number[frequent] = top + np.arange(len(frequent), dtype=np.uint32)
         made = np.stack([chosen[frequent] >> np.uint64(32), chosen[frequent] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         every = np.concatenate(lengths)
@@ -200,8 +223,8 @@ def write(docs: DataFrame, tokenizer: Broadcast, path: str, id_col: str = "doc_i
             }], schema)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                few = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 1000):
+                few = batch.slice(start, 1000)
                 for part, id_, found in zip(few.column(0).to_pylist(), few.column(1).to_pylist(), encode(few.column(2), tokenizer.value)):
                     if tokens and (size + len(found) > shard or part != at):
                         yield row()

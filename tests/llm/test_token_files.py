@@ -1,6 +1,8 @@
+import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,6 +35,18 @@ def test_rows_that_repeat_an_id_across_shards(spark, out_dir):
     assert [r[0] for r in rows] == np.cumsum([0, *(r[2] for r in rows[:-1])]).tolist()
 
 
+@pytest.mark.parametrize("changes", [False, True])
+def test_words_of_a_to_z_skip_only_rules_that_leave_them_alone(changes):
+    definition = json.loads(open(TOKENIZER).read())
+    if changes:
+        definition["normalizer"]["normalizers"].append({"type": "Replace", "pattern": {"String": "e"}, "content": "o"})
+    definition = json.dumps(definition)
+    (whole, quick), *_ = token_files._tokenizer(definition)
+    assert (quick is whole) == changes
+    found = token_files.encode(pa.array(["The same three naïve words, the END"]), definition)[0].tolist()
+    assert found == Tokenizer.from_str(definition).encode("The same three naïve words, the END").ids + [token_files.END]
+
+
 def test_no_documents(spark, out_dir):
     token_files.write(documents(spark, []), token_files.read_tokenizer(spark, f"file://{TOKENIZER}"), out_dir)
     assert token_files.read(spark, out_dir).collect() == []
